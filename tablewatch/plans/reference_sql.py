@@ -1,0 +1,242 @@
+"""Plain SQL statements of what the tracking queries return, for checking them.
+
+Each constant is one DuckDB query over the monitoring tables registered as
+views under their names (``stat_feed``, ``monitored_schemas``,
+``state_current``, ``state_history``, ``table_catalog``). The tests run them
+and compare the results with the Spark jobs. They state the results directly
+(window functions, self-joins), independent of how the jobs compute them.
+"""
+
+from __future__ import annotations
+
+_TRACKED = (
+    "table_id, table_created_at, table_size_mb, table_size_percent, table_rows_estimate, "
+    "table_unsorted_percent, table_skew_rows, table_max_varchar, table_dist_style, sortkey_num, "
+    "sortkey1, sortkey1_enc, sortkey1_skew_ratio"
+)
+_TRACKED_LIST = [c.strip() for c in _TRACKED.split(",")]
+
+_STAGED_SELECT = """
+    substring("database", 1, 255) AS database_name,
+    substring("schema", 1, 255) AS schema_name,
+    substring("table", 1, 255) AS table_name,
+    table_id,
+    stats_off AS table_statistics_freshness,
+    vacuum_sort_benefit AS table_vacuum_sort_benefit_percent,
+    create_time AS table_created_at,
+    size AS table_size_mb,
+    pct_used AS table_size_percent,
+    estimated_visible_rows AS table_rows_estimate,
+    unsorted AS table_unsorted_percent,
+    skew_rows AS table_skew_rows,
+    max_varchar AS table_max_varchar,
+    substring(diststyle, 1, 50) AS table_dist_style,
+    sortkey_num,
+    substring(sortkey1, 1, 255) AS sortkey1,
+    substring(sortkey1_enc, 1, 32) AS sortkey1_enc,
+    skew_sortkey1 AS sortkey1_skew_ratio"""
+
+STAGED_COLUMNS_SQL = (
+    "database_name, schema_name, table_name, table_id, table_statistics_freshness, "
+    "table_vacuum_sort_benefit_percent, table_created_at, table_size_mb, table_size_percent, "
+    "table_rows_estimate, table_unsorted_percent, table_skew_rows, table_max_varchar, table_dist_style, "
+    "sortkey_num, sortkey1, sortkey1_enc, sortkey1_skew_ratio, last_analyzed_at"
+)
+HISTORY_PAYLOAD_SQL = (
+    "database_name, schema_name, table_name, table_id, table_created_at, table_size_mb, "
+    "table_size_percent, table_rows_estimate, table_unsorted_percent, table_skew_rows, table_max_varchar, "
+    "table_dist_style, sortkey_num, sortkey1, sortkey1_enc, sortkey1_skew_ratio, last_analyzed_at"
+)
+
+_TIE_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in [
+        "last_analyzed_at",
+        "table_id",
+        "table_statistics_freshness",
+        "table_vacuum_sort_benefit_percent",
+        "table_created_at",
+        "table_size_mb",
+        "table_size_percent",
+        "table_rows_estimate",
+        "table_unsorted_percent",
+        "table_skew_rows",
+        "table_max_varchar",
+        "table_dist_style",
+        "sortkey_num",
+        "sortkey1",
+        "sortkey1_enc",
+        "sortkey1_skew_ratio",
+    ]
+)
+
+_SCD_ID = (
+    "md5(concat_ws('|', strlen(database_name) || ':' || database_name, "
+    "strlen(schema_name) || ':' || schema_name, strlen(table_name) || ':' || table_name, "
+    "strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f')))"
+)
+
+# Staged rows of every batch (monitored, complete key, timed), with the batch id.
+STAGED_FEED_CTE = f"""
+staged AS (
+  SELECT {_STAGED_SELECT},
+    mock_created_at AS last_analyzed_at,
+    mock_id
+  FROM stat_feed
+  WHERE "schema" IN (SELECT schema_name FROM monitored_schemas)
+),
+good AS (
+  SELECT * FROM staged
+  WHERE database_name IS NOT NULL AND schema_name IS NOT NULL AND table_name IS NOT NULL
+    AND last_analyzed_at IS NOT NULL
+),
+deduped AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY database_name, schema_name, table_name, mock_id ORDER BY {_TIE_ORDER}) AS rn
+    FROM good)
+  WHERE rn = 1
+)"""
+
+
+def _gate_ctes(mark_sql: str) -> str:
+    return f"""
+batches AS (
+  SELECT mock_id, min(mock_created_at) AS first_created_at FROM stat_feed GROUP BY mock_id
+),
+smax AS (SELECT mock_id, max(last_analyzed_at) AS m FROM good GROUP BY mock_id),
+gates AS (
+  SELECT b.mock_id,
+    greatest(max(s.m) OVER (ORDER BY b.first_created_at NULLS LAST, b.mock_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), ({mark_sql})) AS gate
+  FROM batches b LEFT JOIN smax s USING (mock_id)
+),
+accepted AS (
+  SELECT d.* FROM deduped d JOIN gates g USING (mock_id)
+  WHERE g.gate IS NULL OR d.last_analyzed_at > g.gate
+)"""
+
+
+_CHANGED = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _TRACKED_LIST)
+
+_FROM_EMPTY_HISTORY_CTES = f"""
+seq AS (
+  SELECT *, (row_number() OVER w = 1) OR {_CHANGED} AS opens
+  FROM accepted
+  WINDOW w AS (PARTITION BY database_name, schema_name, table_name ORDER BY last_analyzed_at)
+),
+versions AS (
+  SELECT {HISTORY_PAYLOAD_SQL},
+    last_analyzed_at AS valid_from,
+    lead(last_analyzed_at) OVER (
+      PARTITION BY database_name, schema_name, table_name ORDER BY last_analyzed_at) AS valid_to
+  FROM seq WHERE opens
+)"""
+
+# The current table after replaying every batch from empty state.
+REPLAYED_CURRENT_SQL = f"""
+WITH {STAGED_FEED_CTE},
+{_gate_ctes("NULL::TIMESTAMP")}
+SELECT {STAGED_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY database_name, schema_name, table_name ORDER BY last_analyzed_at DESC) AS rn
+  FROM accepted)
+WHERE rn = 1
+"""
+
+# The type-2 history after replaying every batch from empty state.
+REPLAYED_HISTORY_SQL = f"""
+WITH {STAGED_FEED_CTE},
+{_gate_ctes("NULL::TIMESTAMP")},
+{_FROM_EMPTY_HISTORY_CTES}
+SELECT {HISTORY_PAYLOAD_SQL}, {_SCD_ID} AS scd_id, valid_from AS updated_at, valid_from, valid_to
+FROM versions
+"""
+
+REPLAY_CTES = f"""{STAGED_FEED_CTE},
+{_gate_ctes("NULL::TIMESTAMP")},
+{_FROM_EMPTY_HISTORY_CTES},
+current_rows AS (
+  SELECT {STAGED_COLUMNS_SQL} FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY database_name, schema_name, table_name ORDER BY last_analyzed_at DESC) AS rn
+    FROM accepted)
+  WHERE rn = 1
+),
+history AS (
+  SELECT {HISTORY_PAYLOAD_SQL}, {_SCD_ID} AS scd_id, valid_from AS updated_at, valid_from, valid_to
+  FROM versions
+)"""
+
+_MARK = "SELECT max(last_analyzed_at) FROM state_current"
+
+_RESUME_CTES = f"""{STAGED_FEED_CTE},
+{_gate_ctes(_MARK)},
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY database_name, schema_name, table_name ORDER BY last_analyzed_at) AS rn FROM accepted)
+  WHERE rn = 1
+),
+stored_open AS (SELECT * FROM state_history WHERE valid_to IS NULL),
+equal_keys AS (
+  SELECT DISTINCT o.database_name, o.schema_name, o.table_name
+  FROM stored_open o JOIN firsts f USING (database_name, schema_name, table_name)
+  WHERE {" AND ".join(f"o.{c} IS NOT DISTINCT FROM f.{c}" for c in _TRACKED_LIST)}
+),
+seq AS (
+  SELECT a.*,
+    CASE WHEN row_number() OVER w = 1 THEN e.database_name IS NULL ELSE {_CHANGED} END AS opens
+  FROM accepted a LEFT JOIN equal_keys e USING (database_name, schema_name, table_name)
+  WINDOW w AS (PARTITION BY database_name, schema_name, table_name ORDER BY last_analyzed_at)
+),
+versions AS (
+  SELECT {HISTORY_PAYLOAD_SQL},
+    last_analyzed_at AS valid_from,
+    lead(last_analyzed_at) OVER (
+      PARTITION BY database_name, schema_name, table_name ORDER BY last_analyzed_at) AS valid_to
+  FROM seq WHERE opens
+),
+first_new AS (
+  SELECT database_name, schema_name, table_name, min(valid_from) AS first_new FROM versions
+  GROUP BY ALL
+),
+old_open AS (
+  SELECT o.* EXCLUDE (valid_to),
+    CASE WHEN f.database_name IS NULL THEN NULL
+         WHEN NOT ({" AND ".join(f"o.{c} IS NOT DISTINCT FROM f.{c}" for c in _TRACKED_LIST)})
+           THEN f.last_analyzed_at
+         ELSE n.first_new END AS valid_to
+  FROM stored_open o
+  LEFT JOIN firsts f USING (database_name, schema_name, table_name)
+  LEFT JOIN first_new n USING (database_name, schema_name, table_name)
+),
+last_rows AS (
+  SELECT {STAGED_COLUMNS_SQL} FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY database_name, schema_name, table_name ORDER BY last_analyzed_at DESC) AS rn
+    FROM accepted)
+  WHERE rn = 1
+)"""
+
+# The current table after catching up on pending batches from the stored state.
+RESUMED_CURRENT_SQL = f"""
+WITH {_RESUME_CTES}
+SELECT {STAGED_COLUMNS_SQL} FROM state_current c
+WHERE NOT EXISTS (
+  SELECT 1 FROM last_rows l
+  WHERE l.database_name = c.database_name AND l.schema_name = c.schema_name AND l.table_name = c.table_name)
+UNION ALL
+SELECT {STAGED_COLUMNS_SQL} FROM last_rows
+"""
+
+# The history after catching up on pending batches from the stored state.
+RESUMED_HISTORY_SQL = f"""
+WITH {_RESUME_CTES}
+SELECT * FROM state_history WHERE valid_to IS NOT NULL
+UNION ALL
+SELECT {HISTORY_PAYLOAD_SQL}, scd_id, updated_at, valid_from, valid_to FROM old_open
+UNION ALL
+SELECT {HISTORY_PAYLOAD_SQL}, {_SCD_ID} AS scd_id, valid_from AS updated_at, valid_from, valid_to
+FROM versions
+"""
