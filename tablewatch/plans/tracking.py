@@ -87,9 +87,18 @@ def stage_feed(feed: DataFrame, allow_list: AllowList, spec: Spec = TABLE_STATS)
     return staged.where(complete_keys(staged, spec.key) & F.col(spec.time).isNotNull())
 
 
-def _broadcast_if_small(index: DataFrame) -> DataFrame:
-    n = index.count()
-    return F.broadcast(index) if n <= BROADCAST_BATCH_LIMIT else index
+def _small_index(index: DataFrame) -> DataFrame:
+    """The batch index as a local table when it has at most BROADCAST_BATCH_LIMIT rows.
+
+    The index holds one row per batch, a bound set by the batch schedule and not
+    by the data volume. Taking it once as a local table lets Spark broadcast it
+    with a known size and keeps the feed aggregation from running twice; past
+    the limit it stays distributed and is joined without a broadcast.
+    """
+    rows = index.limit(BROADCAST_BATCH_LIMIT + 1).collect()
+    if len(rows) > BROADCAST_BATCH_LIMIT:
+        return index
+    return F.broadcast(index.sparkSession.createDataFrame(rows, index.schema))
 
 
 def accepted_readings(
@@ -107,7 +116,7 @@ def accepted_readings(
     """
     pred = staged_filter(allow_list, spec)
     staged = stage_feed(feed, allow_list, spec)
-    index = batch_index(feed, spec, pred, mark, staged=staged if pred is None else None)
+    index = _small_index(batch_index(feed, spec, pred, mark, staged=staged if pred is None else None))
     if first_pending_only:
         first = index.where(F.col("pending")).orderBy("seq").select(spec.batch).first()
         if first is None:
@@ -117,7 +126,7 @@ def accepted_readings(
         if mark is not None:
             rows = rows.where(F.col(spec.time) > ntz_literal(mark))
     else:
-        gates = _broadcast_if_small(index.select(spec.batch, "gate"))
+        gates = index.select(spec.batch, "gate")
         rows = staged.join(gates, on=spec.batch, how="inner")
         rows = rows.where(F.col("gate").isNull() | (F.col(spec.time) > F.col("gate"))).drop("gate")
     return dedupe_readings(rows, spec, spec.batch)
