@@ -170,8 +170,9 @@ history AS (
 
 _MARK = "SELECT max(last_analyzed_at) FROM state_current"
 
-_RESUME_CTES = f"""{STAGED_FEED_CTE},
-{_gate_ctes(_MARK)},
+def _resume_ctes(accepted_ctes: str) -> str:
+    return f"""{STAGED_FEED_CTE},
+{accepted_ctes},
 firsts AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
@@ -219,6 +220,9 @@ last_rows AS (
   WHERE rn = 1
 )"""
 
+
+_RESUME_CTES = _resume_ctes(_gate_ctes(_MARK))
+
 # The current table after catching up on pending batches from the stored state.
 RESUMED_CURRENT_SQL = f"""
 WITH {_RESUME_CTES}
@@ -240,3 +244,554 @@ UNION ALL
 SELECT {HISTORY_PAYLOAD_SQL}, {_SCD_ID} AS scd_id, valid_from AS updated_at, valid_from, valid_to
 FROM versions
 """
+
+_ALLOWED = '"schema" IN (SELECT schema_name FROM monitored_schemas)'
+_FIRST_BATCH = "mock_id = (SELECT min(mock_id) FROM stat_feed)"
+_STAGED_ALL = f"SELECT {_STAGED_SELECT}, mock_created_at AS last_analyzed_at FROM stat_feed"
+
+# One staged feed batch: the smallest batch id, monitored schemas only.
+STAGED_FIRST_BATCH_SQL = f"{_STAGED_ALL} WHERE {_ALLOWED} AND {_FIRST_BATCH}"
+
+# Every feed row cast and renamed (no filter, no time column).
+NORMALIZED_FEED_SQL = f"SELECT {_STAGED_SELECT} FROM stat_feed"
+
+# Every feed row's names and batch with its observation time.
+OBSERVED_AT_SQL = 'SELECT "database", "schema", "table", mock_id, mock_created_at AS last_analyzed_at FROM stat_feed'
+
+# Feed rows of monitored schemas, unchanged.
+MONITORED_FEED_SQL = f"SELECT * FROM stat_feed WHERE {_ALLOWED}"
+
+# The rows of the largest batch.
+LARGEST_BATCH_SQL = "SELECT * FROM stat_feed WHERE mock_id = (SELECT max(mock_id) FROM stat_feed)"
+
+# Staged rows of all batches strictly after the stored mark (all timed rows when no mark).
+AFTER_MARK_SQL = f"""
+SELECT * FROM ({_STAGED_ALL} WHERE {_ALLOWED})
+WHERE last_analyzed_at IS NOT NULL
+  AND (({_MARK}) IS NULL OR last_analyzed_at > ({_MARK}))
+"""
+
+# The stored current table narrowed to the history payload.
+PROJECTED_HISTORY_SQL = f"SELECT {HISTORY_PAYLOAD_SQL} FROM state_current"
+
+# The stored current table upserted with the first staged batch (every incoming row kept).
+UPSERTED_FIRST_BATCH_SQL = f"""
+WITH incoming AS ({STAGED_FIRST_BATCH_SQL})
+SELECT {STAGED_COLUMNS_SQL} FROM state_current c
+WHERE NOT EXISTS (
+  SELECT 1 FROM incoming i
+  WHERE i.database_name = c.database_name AND i.schema_name = c.schema_name AND i.table_name = c.table_name)
+UNION ALL
+SELECT {STAGED_COLUMNS_SQL} FROM incoming
+"""
+
+# Each row of the first staged batch labelled against the stored open versions.
+FIRST_BATCH_CHANGES_SQL = f"""
+WITH incoming AS ({STAGED_FIRST_BATCH_SQL}),
+opened AS (SELECT * FROM state_history WHERE valid_to IS NULL)
+SELECT database_name, schema_name, table_name, last_analyzed_at,
+  CASE
+    WHEN EXISTS (SELECT 1 FROM opened o
+                 WHERE o.database_name = i.database_name AND o.schema_name = i.schema_name
+                   AND o.table_name = i.table_name
+                   AND {" AND ".join(f"o.{c} IS NOT DISTINCT FROM i.{c}" for c in _TRACKED_LIST)})
+      THEN 'unchanged'
+    WHEN EXISTS (SELECT 1 FROM opened o
+                 WHERE o.database_name = i.database_name AND o.schema_name = i.schema_name
+                   AND o.table_name = i.table_name)
+      THEN 'changed'
+    ELSE 'new' END AS change
+FROM incoming i
+"""
+
+_FIRST_BATCH_ACCEPTED = f"""
+accepted AS (SELECT * FROM deduped WHERE {_FIRST_BATCH})"""
+
+# The stored history with the first batch (one reading per key) applied at its observation times.
+FIRST_BATCH_SCD2_SQL = f"""
+WITH {_resume_ctes(_FIRST_BATCH_ACCEPTED)}
+SELECT * FROM state_history WHERE valid_to IS NOT NULL
+UNION ALL
+SELECT {HISTORY_PAYLOAD_SQL}, scd_id, updated_at, valid_from, valid_to FROM old_open
+UNION ALL
+SELECT {HISTORY_PAYLOAD_SQL}, {_SCD_ID} AS scd_id, valid_from AS updated_at, valid_from, valid_to
+FROM versions
+"""
+
+_FIRST_PENDING_ACCEPTED = f"""
+pending AS (
+  SELECT mock_id, min(mock_created_at) AS first_created_at FROM stat_feed GROUP BY mock_id
+  HAVING ({_MARK}) IS NULL OR max(mock_created_at) > ({_MARK})
+),
+chosen AS (SELECT mock_id FROM pending ORDER BY first_created_at NULLS LAST, mock_id LIMIT 1),
+accepted AS (
+  SELECT * FROM deduped
+  WHERE mock_id = (SELECT mock_id FROM chosen)
+    AND (({_MARK}) IS NULL OR last_analyzed_at > ({_MARK}))
+)"""
+
+_REFRESH_CTES = _resume_ctes(_FIRST_PENDING_ACCEPTED)
+
+# The current table after one refresh cycle on the earliest pending batch.
+REFRESHED_CURRENT_SQL = f"""
+WITH {_REFRESH_CTES}
+SELECT {STAGED_COLUMNS_SQL} FROM state_current c
+WHERE NOT EXISTS (
+  SELECT 1 FROM last_rows l
+  WHERE l.database_name = c.database_name AND l.schema_name = c.schema_name AND l.table_name = c.table_name)
+UNION ALL
+SELECT {STAGED_COLUMNS_SQL} FROM last_rows
+"""
+
+# The history after one refresh cycle on the earliest pending batch.
+REFRESHED_HISTORY_SQL = f"""
+WITH {_REFRESH_CTES}
+SELECT * FROM state_history WHERE valid_to IS NOT NULL
+UNION ALL
+SELECT {HISTORY_PAYLOAD_SQL}, scd_id, updated_at, valid_from, valid_to FROM old_open
+UNION ALL
+SELECT {HISTORY_PAYLOAD_SQL}, {_SCD_ID} AS scd_id, valid_from AS updated_at, valid_from, valid_to
+FROM versions
+"""
+
+# Distinct name triples of the feed with their no-separator entity key.
+ENTITY_KEYS_SQL = 'SELECT DISTINCT "database", "schema", "table", "database" || "schema" || "table" AS entity_key FROM stat_feed'
+
+FEED_SQL = "SELECT * FROM stat_feed"
+STATE_CURRENT_SQL = "SELECT * FROM state_current"
+CATALOG_SQL = "SELECT * FROM table_catalog"
+
+# Catalogue entries with every name part present and non-empty.
+COMPLETE_CATALOG_SQL = """
+SELECT * FROM table_catalog
+WHERE "database" IS NOT NULL AND "schema" IS NOT NULL AND "table" IS NOT NULL
+  AND length("database") > 0 AND length("schema") > 0 AND length("table") > 0
+"""
+
+# Every batch with its earliest collection time and its processing position.
+BATCHES_SQL = """
+SELECT mock_id, first_created_at,
+  CAST(row_number() OVER (ORDER BY first_created_at NULLS LAST, mock_id) AS INTEGER) AS position
+FROM (SELECT mock_id, min(mock_created_at) AS first_created_at FROM stat_feed GROUP BY mock_id)
+"""
+
+# Batches with rows after the stored mark, by their earliest such row.
+PENDING_BATCHES_SQL = f"""
+SELECT mock_id, first_created_at,
+  CAST(row_number() OVER (ORDER BY first_created_at NULLS LAST, mock_id) AS INTEGER) AS position
+FROM (
+  SELECT mock_id, min(mock_created_at) AS first_created_at FROM stat_feed
+  WHERE ({_MARK}) IS NULL OR mock_created_at > ({_MARK})
+  GROUP BY mock_id)
+"""
+
+# The stored high-water mark.
+MARK_SQL = "SELECT max(last_analyzed_at) AS mark FROM state_current"
+
+# One staged reading per table and batch by the tie rule.
+DEDUPED_READINGS_SQL = f"""
+WITH {STAGED_FEED_CTE}
+SELECT {STAGED_COLUMNS_SQL}, mock_id AS batch_id FROM deduped
+"""
+
+_REPLAY = f"WITH {REPLAY_CTES}"
+
+# The ten largest current tables per schema.
+TOP_LARGEST_TABLES_SQL = f"""
+{_REPLAY}
+SELECT schema_name, CAST(rk AS INTEGER) AS rank, database_name, table_name, table_size_mb FROM (
+  SELECT *, row_number() OVER (PARTITION BY schema_name
+    ORDER BY table_size_mb DESC NULLS LAST, database_name, table_name) AS rk
+  FROM current_rows)
+WHERE rk <= 10
+"""
+
+# Totals per database and schema of the current table.
+SCHEMA_SIZE_ROLLUP_SQL = f"""
+{_REPLAY}
+SELECT database_name, schema_name, count(*) AS tables, CAST(sum(table_size_mb) AS BIGINT) AS total_size_mb,
+  CAST(sum(table_rows_estimate) AS BIGINT) AS total_rows_estimate, max(table_size_mb) AS max_size_mb
+FROM current_rows GROUP BY database_name, schema_name
+"""
+
+# Totals per allow-list group with a grand total (NULL group).
+GROUP_SIZE_ROLLUP_SQL = f"""
+{_REPLAY},
+j AS (SELECT g.group_name, c.schema_name, c.table_size_mb FROM current_rows c
+      JOIN (SELECT DISTINCT group_name, schema_name FROM monitored_schemas) g USING (schema_name))
+SELECT group_name, count(DISTINCT schema_name) AS schemas, count(*) AS tables,
+  CAST(sum(table_size_mb) AS BIGINT) AS total_size_mb FROM j GROUP BY group_name
+UNION ALL
+SELECT NULL, count(DISTINCT schema_name), count(*), CAST(sum(table_size_mb) AS BIGINT) FROM j
+"""
+
+# Current tables worth a sort vacuum.
+VACUUM_CANDIDATES_SQL = f"""
+{_REPLAY}
+SELECT database_name, schema_name, table_name, table_size_mb, table_unsorted_percent,
+  CAST(CAST(table_size_mb AS DECIMAL(20,0)) * table_unsorted_percent / 100 AS DECIMAL(38,4)) AS unsorted_mb
+FROM current_rows WHERE table_unsorted_percent >= 20.00 AND table_size_mb >= 100
+"""
+
+# Current tables with row skew above 4.
+SKEW_ALERT_SQL = f"""
+{_REPLAY}
+SELECT database_name, schema_name, table_name, table_dist_style, table_skew_rows, table_size_mb
+FROM current_rows WHERE table_skew_rows > 4.00
+"""
+
+# Current tables whose statistics staleness is above 10.
+STALE_STATS_ALERT_SQL = f"""
+{_REPLAY}
+SELECT database_name, schema_name, table_name, table_statistics_freshness, last_analyzed_at
+FROM current_rows WHERE table_statistics_freshness > 10.00
+"""
+
+# Size growth per day from each table's first to its open version.
+SIZE_GROWTH_RATE_SQL = f"""
+{_REPLAY},
+fl AS (
+  SELECT database_name, schema_name, table_name,
+    arg_min(table_size_mb, valid_from) AS first_size_mb, min(valid_from) AS f_at,
+    arg_max(table_size_mb, valid_from) FILTER (WHERE valid_to IS NULL) AS latest_size_mb,
+    max(valid_from) FILTER (WHERE valid_to IS NULL) AS l_at
+  FROM history GROUP BY ALL)
+SELECT database_name, schema_name, table_name, first_size_mb, latest_size_mb,
+  (epoch_us(l_at) - epoch_us(f_at)) / 1e6 / 86400.0 AS days,
+  CASE WHEN epoch_us(l_at) <> epoch_us(f_at) AND first_size_mb IS NOT NULL AND latest_size_mb IS NOT NULL
+       THEN (latest_size_mb - first_size_mb) / ((epoch_us(l_at) - epoch_us(f_at)) / 1e6 / 86400.0) END AS mb_per_day
+FROM fl
+"""
+
+# Accepted tables and total size per schema and batch.
+SCHEMA_SIZE_BY_BATCH_SQL = f"""
+{_REPLAY}
+SELECT schema_name, mock_id, max(last_analyzed_at) AS batch_time, count(*) AS tables,
+  CAST(sum(table_size_mb) AS BIGINT) AS total_size_mb
+FROM accepted GROUP BY schema_name, mock_id
+"""
+
+# Per database and batch: tables, size and capacity share, one reading per table.
+CAPACITY_BY_BATCH_SQL = """
+WITH best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY "database", "schema", "table", mock_id ORDER BY
+      mock_created_at DESC NULLS LAST, table_id DESC NULLS LAST, stats_off DESC NULLS LAST,
+      vacuum_sort_benefit DESC NULLS LAST, create_time DESC NULLS LAST, size DESC NULLS LAST,
+      pct_used DESC NULLS LAST, estimated_visible_rows DESC NULLS LAST, unsorted DESC NULLS LAST,
+      skew_rows DESC NULLS LAST, max_varchar DESC NULLS LAST, diststyle DESC NULLS LAST,
+      sortkey_num DESC NULLS LAST, sortkey1 DESC NULLS LAST, sortkey1_enc DESC NULLS LAST,
+      skew_sortkey1 DESC NULLS LAST) AS rn
+    FROM stat_feed WHERE "database" IS NOT NULL AND "schema" IS NOT NULL AND "table" IS NOT NULL)
+  WHERE rn = 1)
+SELECT "database", mock_id, count(*) AS tables, CAST(sum(size) AS BIGINT) AS total_size_mb,
+  CAST(sum(pct_used) AS DECIMAL(20,4)) AS total_pct_used
+FROM best GROUP BY "database", mock_id
+"""
+
+_RISK_PARTS = """
+  SELECT "database", "schema", "table", mock_id, risk_event,
+    string_split(risk_event, '|') AS parts
+  FROM stat_feed WHERE risk_event IS NOT NULL"""
+
+# Risk events of the feed parsed into type, number, time and message.
+RISK_EVENT_PARSE_SQL = f"""
+WITH p AS ({_RISK_PARTS})
+SELECT "database", "schema", "table", mock_id,
+  parts[1] AS risk_type,
+  TRY_CAST(parts[2] AS BIGINT) AS risk_number,
+  CASE WHEN regexp_full_match(parts[3], '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+       THEN TRY_CAST(parts[3] AS TIMESTAMP) END AS risk_at,
+  CASE WHEN len(parts) >= 4 THEN array_to_string(parts[4:], '|') END AS message
+FROM p
+"""
+
+# Distinct risk events and tables per type and day.
+RISK_EVENTS_BY_TYPE_SQL = f"""
+WITH e AS (SELECT DISTINCT "database", "schema", "table", risk_type, risk_number, risk_at
+           FROM ({RISK_EVENT_PARSE_SQL}) WHERE risk_type IS NOT NULL AND risk_at IS NOT NULL),
+t AS (SELECT risk_type, CAST(risk_at AS DATE) AS day, "database", "schema", "table", count(*) AS n
+      FROM e GROUP BY ALL)
+SELECT risk_type, day, CAST(sum(n) AS BIGINT) AS events, count(*) AS tables FROM t GROUP BY risk_type, day
+"""
+
+# Per batch: time, rows, late rows and rows without a time.
+LATE_ROWS_REPORT_SQL = """
+WITH b AS (SELECT mock_id, max(mock_created_at) AS batch_time FROM stat_feed GROUP BY mock_id)
+SELECT f.mock_id, b.batch_time, count(*) AS rows,
+  count(*) FILTER (WHERE f.mock_created_at < b.batch_time) AS late_rows,
+  count(*) FILTER (WHERE f.mock_created_at IS NULL) AS null_time_rows
+FROM stat_feed f JOIN b USING (mock_id) GROUP BY f.mock_id, b.batch_time
+"""
+
+_ALL_FEED = (
+    '"database", "schema", table_id, "table", encoded, diststyle, sortkey1, max_varchar, sortkey1_enc, '
+    "sortkey_num, size, pct_used, empty, unsorted, stats_off, tbl_rows, skew_sortkey1, skew_rows, "
+    "estimated_visible_rows, risk_event, vacuum_sort_benefit, create_time, mock_id, mock_created_at"
+)
+
+# Tables reported more than once in a batch with their number of distinct readings.
+DUPLICATE_OBSERVATIONS_SQL = f"""
+WITH r AS (SELECT {_ALL_FEED}, count(*) AS n FROM stat_feed GROUP BY ALL)
+SELECT "database", "schema", "table", mock_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_readings
+FROM r GROUP BY "database", "schema", "table", mock_id HAVING sum(n) > 1
+"""
+
+# Identical feed rows delivered at least twice.
+EXACT_REPEAT_ROWS_SQL = f"""
+SELECT {_ALL_FEED}, count(*) AS copies FROM stat_feed GROUP BY ALL HAVING count(*) >= 2
+"""
+
+# Raw schemas outside the allow-list with a cleaned match.
+UNMONITORED_SCHEMAS_SQL = """
+WITH o AS (SELECT * FROM stat_feed WHERE "schema" IS NULL OR "schema" NOT IN (SELECT schema_name FROM monitored_schemas)),
+p AS (SELECT "schema", "database", "table", count(*) AS n FROM o GROUP BY ALL)
+SELECT "schema", CAST(sum(n) AS BIGINT) AS rows, count(*) AS tables,
+  CASE WHEN lower(trim("schema")) IN (SELECT schema_name FROM monitored_schemas) THEN lower(trim("schema")) END
+    AS cleaned_match
+FROM p GROUP BY "schema"
+"""
+
+# Failing feed rows with every failed rule.
+FEED_VALIDATION_SQL = f"""
+WITH b AS (SELECT mock_id, max(mock_created_at) AS bt FROM stat_feed GROUP BY mock_id),
+r AS (
+  SELECT f.*, b.bt,
+    row_number() OVER (PARTITION BY {", ".join(f"f.{c}" for c in _ALL_FEED.replace('"', '').split(", "))}) AS copy_no
+  FROM stat_feed f LEFT JOIN b USING (mock_id)),
+v AS (
+  SELECT "database", "schema", "table", mock_id, mock_created_at,
+    list_filter([
+      CASE WHEN mock_created_at < bt THEN 'late' END,
+      CASE WHEN length("database") > 255 OR length("schema") > 255 OR length("table") > 255 THEN 'long_name' END,
+      CASE WHEN "database" IS NULL OR "schema" IS NULL OR "table" IS NULL THEN 'null_name' END,
+      CASE WHEN mock_created_at IS NULL THEN 'null_time' END,
+      CASE WHEN copy_no > 1 THEN 'repeat' END,
+      CASE WHEN coalesce("schema" NOT IN (SELECT schema_name FROM monitored_schemas), TRUE)
+            AND lower(trim("schema")) IN (SELECT schema_name FROM monitored_schemas) THEN 'schema_spelling' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM r)
+SELECT * FROM v WHERE len(reasons) > 0
+"""
+
+# Monitored entity keys shared by several distinct name triples.
+KEY_COLLISIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT database_name, schema_name, table_name FROM ({_STAGED_ALL} WHERE {_ALLOWED})
+           WHERE database_name IS NOT NULL AND schema_name IS NOT NULL AND table_name IS NOT NULL)
+SELECT database_name || schema_name || table_name AS entity_key, count(*) AS triples
+FROM t GROUP BY 1 HAVING count(*) >= 2
+"""
+
+# The complete catalogue against the tables observed in the feed.
+CATALOG_COVERAGE_SQL = f"""
+WITH c AS (SELECT "database", "schema", "table", count(*) AS catalog_entries FROM ({COMPLETE_CATALOG_SQL}) GROUP BY ALL),
+f AS (SELECT "database", "schema", "table", count(*) AS feed_rows FROM stat_feed
+      WHERE "database" IS NOT NULL AND "schema" IS NOT NULL AND "table" IS NOT NULL GROUP BY ALL)
+SELECT coalesce(c."database", f."database") AS "database", coalesce(c."schema", f."schema") AS "schema",
+  coalesce(c."table", f."table") AS "table",
+  CASE WHEN c.catalog_entries IS NOT NULL AND f.feed_rows IS NOT NULL THEN 'both'
+       WHEN c.catalog_entries IS NOT NULL THEN 'catalog_only' ELSE 'feed_only' END AS status,
+  coalesce(c.catalog_entries, 0) AS catalog_entries, coalesce(f.feed_rows, 0) AS feed_rows
+FROM c FULL OUTER JOIN f ON c."database" = f."database" AND c."schema" = f."schema" AND c."table" = f."table"
+"""
+
+# Per batch: monitored catalogue tables expected, observed, missing and coverage.
+BATCH_COMPLETENESS_SQL = f"""
+WITH e AS (SELECT DISTINCT "database", "schema", "table" FROM ({COMPLETE_CATALOG_SQL}) WHERE {_ALLOWED}),
+n AS (SELECT count(*) AS expected FROM e),
+o AS (SELECT mock_id, count(*) AS observed FROM (
+        SELECT DISTINCT f."database", f."schema", f."table", f.mock_id FROM stat_feed f
+        JOIN e ON f."database" = e."database" AND f."schema" = e."schema" AND f."table" = e."table")
+      GROUP BY mock_id),
+b AS (SELECT DISTINCT mock_id FROM stat_feed)
+SELECT b.mock_id, n.expected, coalesce(o.observed, 0) AS observed, n.expected - coalesce(o.observed, 0) AS missing,
+  CASE WHEN n.expected > 0 THEN coalesce(o.observed, 0) / n.expected END AS coverage
+FROM b CROSS JOIN n LEFT JOIN o USING (mock_id)
+"""
+
+# Problems of the stored history per key.
+HISTORY_INTEGRITY_CHECK_SQL = """
+WITH s AS (
+  SELECT database_name, schema_name, table_name, valid_from AS vf, valid_to AS vt,
+    row_number() OVER w > 1 AS has_prev, lag(valid_to) OVER w AS prev_end, lead(valid_from) OVER w AS next_start
+  FROM state_history
+  WINDOW w AS (PARTITION BY database_name, schema_name, table_name ORDER BY valid_from, valid_to NULLS LAST, scd_id)),
+a AS (
+  SELECT database_name, schema_name, table_name, count(*) AS versions,
+    count(*) FILTER (WHERE vt IS NULL) AS open_n,
+    bool_or(coalesce(vt <= vf, FALSE)) AS empty_i,
+    bool_or(coalesce(has_prev AND (prev_end IS NULL OR vf < prev_end), FALSE)) AS overlap_i,
+    bool_or(coalesce(vt IS NOT NULL AND next_start IS NOT NULL AND vt <> next_start, FALSE)) AS gap_i
+  FROM s GROUP BY ALL)
+SELECT database_name, schema_name, table_name, 'open_count' AS problem, versions FROM a WHERE open_n <> 1
+UNION ALL SELECT database_name, schema_name, table_name, 'empty_interval', versions FROM a WHERE empty_i
+UNION ALL SELECT database_name, schema_name, table_name, 'overlap', versions FROM a WHERE overlap_i
+UNION ALL SELECT database_name, schema_name, table_name, 'gap', versions FROM a WHERE gap_i
+"""
+
+# Keys whose current rows, open versions and matching open versions disagree.
+CURRENT_HISTORY_CONSISTENCY_SQL = f"""
+WITH o AS (SELECT * FROM state_history WHERE valid_to IS NULL),
+om AS (
+  SELECT o.database_name, o.schema_name, o.table_name,
+    CASE WHEN EXISTS (SELECT 1 FROM state_current c WHERE
+      c.database_name IS NOT DISTINCT FROM o.database_name AND c.schema_name IS NOT DISTINCT FROM o.schema_name
+      AND c.table_name IS NOT DISTINCT FROM o.table_name
+      AND {" AND ".join(f"c.{c} IS NOT DISTINCT FROM o.{c}" for c in _TRACKED_LIST)}) THEN 1 ELSE 0 END AS m
+  FROM o),
+u AS (
+  SELECT database_name, schema_name, table_name, 0 AS cur, 1 AS opn, m FROM om
+  UNION ALL SELECT database_name, schema_name, table_name, 1, 0, 0 FROM state_current)
+SELECT database_name, schema_name, table_name, CAST(sum(cur) AS BIGINT) AS current_rows,
+  CAST(sum(opn) AS BIGINT) AS open_versions, CAST(sum(m) AS BIGINT) AS matched
+FROM u GROUP BY ALL
+HAVING sum(cur) <> sum(opn) OR sum(opn) <> sum(m)
+"""
+
+# Versions valid at 2026-09-11 00:00:00.
+HISTORY_AS_OF_SQL = f"""
+{_REPLAY}
+SELECT * FROM history WHERE valid_from <= TIMESTAMP '2026-09-11 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2026-09-11 00:00:00')
+"""
+
+# One row per table and day with the state at the end of the day.
+HISTORY_DAILY_CALENDAR_SQL = f"""
+{_REPLAY},
+last_day AS (SELECT CAST(max(valid_from) AS DATE) AS d FROM history),
+spans AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY database_name, schema_name, table_name ORDER BY valid_from) AS nxt
+  FROM history),
+days AS (
+  SELECT s.*, CAST(unnest(generate_series(CAST(s.valid_from AS DATE),
+      CASE WHEN s.nxt IS NULL THEN (SELECT d FROM last_day) ELSE CAST(s.nxt AS DATE) - 1 END,
+      INTERVAL 1 DAY)) AS DATE) AS day
+  FROM spans s
+  WHERE CAST(s.valid_from AS DATE) <= CASE WHEN s.nxt IS NULL THEN (SELECT d FROM last_day) ELSE CAST(s.nxt AS DATE) - 1 END)
+SELECT database_name, schema_name, table_name, day, table_id, table_size_mb, table_rows_estimate, valid_from FROM days
+"""
+
+_PAIRS = f"""
+pairs AS (
+  SELECT h.*, row_number() OVER w > 1 AS has_prev,
+    {", ".join(f"lag({c}) OVER w AS prev_{c}" for c in _TRACKED_LIST)}
+  FROM history h
+  WINDOW w AS (PARTITION BY database_name, schema_name, table_name ORDER BY valid_from))"""
+
+# Each version change with the changed tracked columns and a re-creation flag.
+CHANGE_EVENTS_SQL = f"""
+{_REPLAY},
+{_PAIRS}
+SELECT database_name, schema_name, table_name, valid_from,
+  list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM prev_{c} THEN '{c}' END" for c in _TRACKED_LIST)}],
+              lambda x: x IS NOT NULL) AS changed_columns,
+  table_id IS DISTINCT FROM prev_table_id AS recreated
+FROM pairs WHERE has_prev
+"""
+
+# Changes per schema and tracked column.
+CHANGE_COUNTS_BY_COLUMN_SQL = f"""
+WITH ev AS ({CHANGE_EVENTS_SQL})
+SELECT schema_name, column_name, count(*) AS changes
+FROM (SELECT schema_name, unnest(changed_columns) AS column_name FROM ev)
+GROUP BY ALL
+"""
+
+# Versions whose table id differs from the previous version's.
+RECREATED_TABLES_SQL = f"""
+{_REPLAY},
+{_PAIRS}
+SELECT database_name, schema_name, table_name, valid_from AS recreated_at, prev_table_id AS old_table_id,
+  table_id AS new_table_id, prev_table_created_at AS old_created_at, table_created_at AS new_created_at
+FROM pairs WHERE has_prev AND table_id IS DISTINCT FROM prev_table_id
+"""
+
+# Changes of distribution style between consecutive versions.
+DIST_STYLE_CHANGES_SQL = f"""
+{_REPLAY},
+{_PAIRS}
+SELECT database_name, schema_name, table_name, valid_from AS changed_at, prev_table_dist_style AS old_style,
+  table_dist_style AS new_style
+FROM pairs WHERE has_prev AND table_dist_style IS DISTINCT FROM prev_table_dist_style
+"""
+
+# First and last observation, versions and re-creations per table.
+TABLE_LIFECYCLE_SQL = f"""
+{_REPLAY},
+{_PAIRS},
+a AS (SELECT database_name, schema_name, table_name, min(valid_from) AS first_seen, count(*) AS versions,
+        count(*) FILTER (WHERE has_prev AND table_id IS DISTINCT FROM prev_table_id) AS recreations
+      FROM pairs GROUP BY ALL)
+SELECT a.database_name, a.schema_name, a.table_name, a.first_seen, c.last_analyzed_at AS last_seen,
+  a.versions, a.recreations
+FROM a LEFT JOIN current_rows c USING (database_name, schema_name, table_name)
+"""
+
+# Versions, closed versions and closed durations per table.
+VERSION_DURATIONS_SQL = f"""
+{_REPLAY}
+SELECT database_name, schema_name, table_name, count(*) AS versions, count(valid_to) AS closed_versions,
+  avg((epoch_us(valid_to) - epoch_us(valid_from)) / 1e6) AS mean_closed_seconds,
+  CAST(floor(max((epoch_us(valid_to) - epoch_us(valid_from)) / 1e6)) AS BIGINT) AS max_closed_seconds
+FROM history GROUP BY ALL
+"""
+
+# Tables added or changed between 2026-09-05 and 2026-09-15.
+CHANGED_BETWEEN_SQL = f"""
+{_REPLAY},
+v1 AS (SELECT * FROM history WHERE valid_from <= TIMESTAMP '2026-09-05 00:00:00'
+       AND (valid_to IS NULL OR valid_to > TIMESTAMP '2026-09-05 00:00:00')),
+v2 AS (SELECT * FROM history WHERE valid_from <= TIMESTAMP '2026-09-15 00:00:00'
+       AND (valid_to IS NULL OR valid_to > TIMESTAMP '2026-09-15 00:00:00'))
+SELECT v2.database_name, v2.schema_name, v2.table_name,
+  CASE WHEN v1.valid_from IS NULL THEN 'added' ELSE 'changed' END AS status,
+  v1.table_size_mb AS size_t1, v2.table_size_mb AS size_t2, v2.table_size_mb - v1.table_size_mb AS delta_mb
+FROM v2 LEFT JOIN v1 USING (database_name, schema_name, table_name)
+WHERE v1.valid_from IS NULL OR v1.valid_from <> v2.valid_from
+"""
+
+# Current tables missing from at least three batches after their last reading.
+DROPPED_TABLES_SQL = f"""
+{_REPLAY},
+bt AS (SELECT mock_id, max(mock_created_at) AS t FROM stat_feed GROUP BY mock_id)
+SELECT c.database_name, c.schema_name, c.table_name, c.last_analyzed_at,
+  (SELECT count(*) FROM bt WHERE bt.t > c.last_analyzed_at) AS missed_batches
+FROM current_rows c
+WHERE (SELECT count(*) FROM bt WHERE bt.t > c.last_analyzed_at) >= 3
+"""
+
+# Size jumps beyond three sample deviations of a table's log size steps.
+SIZE_ANOMALIES_SQL = f"""
+{_REPLAY},
+s AS (
+  SELECT database_name, schema_name, table_name, last_analyzed_at, table_size_mb,
+    lag(table_size_mb) OVER (PARTITION BY database_name, schema_name, table_name ORDER BY last_analyzed_at)
+      AS previous_size_mb
+  FROM accepted),
+st AS (SELECT *, CASE WHEN previous_size_mb > 0 AND table_size_mb > 0
+                      THEN ln(table_size_mb) - ln(previous_size_mb) END AS step FROM s),
+k AS (SELECT *, count(step) OVER p AS n, stddev_samp(step) OVER p AS sd FROM st
+      WINDOW p AS (PARTITION BY database_name, schema_name, table_name))
+SELECT database_name, schema_name, table_name, last_analyzed_at, previous_size_mb, table_size_mb, step / sd AS z
+FROM k WHERE n >= 10 AND sd > 0 AND abs(step) > 3 * sd
+"""
+
+# Each distinct monitored risk event with the table version valid at its time.
+RISK_EVENTS_WITH_TABLE_STATE_SQL = f"""
+{_REPLAY},
+ev AS (
+  SELECT DISTINCT substring("database", 1, 255) AS database_name, substring("schema", 1, 255) AS schema_name,
+    substring("table", 1, 255) AS table_name, risk_type, risk_number, risk_at
+  FROM ({RISK_EVENT_PARSE_SQL}) WHERE {_ALLOWED})
+SELECT e.database_name, e.schema_name, e.table_name, e.risk_type, e.risk_number, e.risk_at,
+  h.table_id, h.table_size_mb, h.valid_from
+FROM ev e LEFT JOIN history h
+  ON h.database_name = e.database_name AND h.schema_name = e.schema_name AND h.table_name = e.table_name
+  AND h.valid_from <= e.risk_at AND (h.valid_to IS NULL OR e.risk_at < h.valid_to)
+"""
+
+# Tables with at least one percent of all feed rows.
+HEAVY_KEYS_SQL = """
+SELECT "database", "schema", "table", count(*) AS rows FROM stat_feed GROUP BY ALL
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM stat_feed)
+"""
