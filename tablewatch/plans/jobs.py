@@ -322,3 +322,58 @@ def write_replayed_history(spark: SparkSession, folder: str) -> DataFrame:
     location = fresh_dir(spark, "history")
     write_history(replay_history_frame(spark, folder), location, ds.spec)
     return read_history(spark, location, ds.spec)
+
+
+# Statistics collection over Spark tables.
+
+# Declared layout of the measured shared tables: distribution key and sort key.
+SHARED_TABLE_LAYOUTS = {
+    "region": (None, None),
+    "nation": (None, None),
+    "orders": ("o_orderkey", "o_orderdate"),
+    "lineitem": ("l_orderkey", "l_shipdate"),
+    "events": ("user_id", "ts"),
+}
+COLLECTION_TIME = dt.datetime(2026, 10, 1)
+CAPACITY_MB = 1_000_000
+
+
+def _shared_tables(folder: str):
+    from ..sources.collect import TableLayout
+
+    return {
+        name: (f"{folder.rstrip('/')}/{name}.parquet", TableLayout(dist, sort))
+        for name, (dist, sort) in SHARED_TABLE_LAYOUTS.items()
+    }
+
+
+def collect_shared_table_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure the folder's shared tables: one statistics-feed row per table."""
+    from ..sources.collect import collect_table_stats
+
+    return collect_table_stats(spark, _shared_tables(folder))
+
+
+def stamp_first_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stamp the smallest batch's rows as a new batch collected at the collection time."""
+    from ..operators.stamp import stamp_batch
+
+    feed = Dataset(spark, folder).feed()
+    rows = feed.where(F.col("mock_id") == F.lit(smallest_batch(feed)))
+    return stamp_batch(rows, COLLECTION_TIME, CAPACITY_MB)
+
+
+def collect_and_track(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled monitoring job: measure, stamp, append to the feed store, track current state."""
+    from ..operators.stamp import stamp_batch
+    from ..sources.collect import collect_table_stats
+    from ..sources.store import FeedStore
+
+    stats = collect_table_stats(spark, _shared_tables(folder), created_from_files=True)
+    batch = stamp_batch(stats, COLLECTION_TIME, CAPACITY_MB)
+    feed_store = FeedStore(spark, fresh_dir(spark, "feed"))
+    feed_store.append_batch(batch)
+    state = StateStore(spark, fresh_dir(spark, "state"))
+    result = refresh(state.state(), feed_store.read(), ["shared"])
+    state.commit(result)
+    return state.read().current

@@ -34,6 +34,11 @@ def late_rows_report(feed: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
     small (a batch has few distinct times), so no row is compared twice.
     """
     per_time = feed.groupBy(spec.batch, spec.source_time).agg(F.count(F.lit(1)).alias("__n"))
+    return late_rows_from_counts(per_time, spec)
+
+
+def late_rows_from_counts(per_time: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
+    """The late-row report from row counts ``__n`` per (batch, collection time)."""
     t = F.col(spec.source_time)
     batch_time = per_time.groupBy(spec.batch).agg(F.max(t).alias("batch_time"))
     joined = per_time.join(batch_time, on=spec.batch, how="inner")

@@ -795,3 +795,11 @@ HEAVY_KEYS_SQL = """
 SELECT "database", "schema", "table", count(*) AS rows FROM stat_feed GROUP BY ALL
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM stat_feed)
 """
+
+# Feed rows and distinct (database, table) pairs per UTC day and raw schema.
+DAILY_SCHEMA_COUNTS_SQL = """
+WITH p AS (
+  SELECT CAST(mock_created_at AS DATE) AS day, "schema", "database", "table", count(*) AS n
+  FROM stat_feed WHERE mock_created_at IS NOT NULL GROUP BY ALL)
+SELECT day, "schema", CAST(sum(n) AS BIGINT) AS rows, count(*) AS tables FROM p GROUP BY day, "schema"
+"""

@@ -32,6 +32,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("attempt", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("trigger", T.LongType()),
     ]
 )
 
@@ -83,8 +84,14 @@ class CommitLog:
             return rows
         return [r[0] for r in got]
 
-    def commit(self, version: int, attempt: str) -> None:
-        row = self.spark.createDataFrame([(version, attempt, utc_now())], _LOG_SCHEMA)
+    def last_trigger(self) -> int | None:
+        log = self.entries()
+        if log is None:
+            return None
+        return log.agg(F.max("trigger")).first()[0]
+
+    def commit(self, version: int, attempt: str, trigger: int | None = None) -> None:
+        row = self.spark.createDataFrame([(version, attempt, utc_now(), trigger)], _LOG_SCHEMA)
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/v={version}")
 
 
@@ -169,7 +176,11 @@ class StateStore:
             return None
         return TrackedState(snap.current, snap.history)
 
-    def commit(self, result, fail_before_commit: bool = False) -> int | None:
+    def last_trigger(self) -> int | None:
+        """The id of the last stream trigger published by this store, if any."""
+        return self.log.last_trigger()
+
+    def commit(self, result, fail_before_commit: bool = False, trigger: int | None = None) -> int | None:
         """Write a cycle's current table and history, then publish them with one record.
 
         A cycle that accepted nothing is a no-op and returns the current version.
@@ -191,7 +202,7 @@ class StateStore:
             if fail_before_commit:
                 raise RuntimeError("stopped before the commit record")
             version = (self.version() or 0) + 1
-            self.log.commit(version, attempt)
+            self.log.commit(version, attempt, trigger)
             return version
         finally:
             seq.unpersist()
