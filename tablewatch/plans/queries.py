@@ -214,3 +214,29 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
 def staged_feed(spark: SparkSession, folder: str) -> DataFrame:
     ds = Dataset(spark, folder)
     return stage_feed(ds.feed(), ds.allow_list, ds.spec).drop(F.col(ds.spec.batch))
+
+
+# Models over the accepted readings.
+
+FORECAST_HORIZON_DAYS = 30.0
+GROWTH_PROFILES = 4
+
+
+def size_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from . import models
+
+    ds = Dataset(spark, folder)
+    return models.size_forecast(accepted_readings(ds.feed(), ds.allow_list, ds.spec), FORECAST_HORIZON_DAYS)
+
+
+def risk_event_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from . import models
+
+    return models.risk_event_classifier(Dataset(spark, folder).feed())
+
+
+def growth_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from . import models
+
+    ds = Dataset(spark, folder)
+    return models.growth_profile_clusters(accepted_readings(ds.feed(), ds.allow_list, ds.spec), GROWTH_PROFILES)
