@@ -452,8 +452,8 @@ SIZE_GROWTH_RATE_SQL = f"""
 {_REPLAY},
 fl AS (
   SELECT database_name, schema_name, table_name,
-    arg_min(table_size_mb, valid_from) AS first_size_mb, min(valid_from) AS f_at,
-    arg_max(table_size_mb, valid_from) FILTER (WHERE valid_to IS NULL) AS latest_size_mb,
+    arg_min_null(table_size_mb, valid_from) AS first_size_mb, min(valid_from) AS f_at,
+    arg_max_null(table_size_mb, valid_from) FILTER (WHERE valid_to IS NULL) AS latest_size_mb,
     max(valid_from) FILTER (WHERE valid_to IS NULL) AS l_at
   FROM history GROUP BY ALL)
 SELECT database_name, schema_name, table_name, first_size_mb, latest_size_mb,

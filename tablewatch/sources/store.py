@@ -270,7 +270,7 @@ def replace_table(
     location = f"{base}/{target_schema}.db/{name}/refresh={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
     qualified = f"`{target_schema}`.`{name}`"
-    if spark.catalog.tableExists(name, target_schema):
+    if spark.catalog.tableExists(f"{target_schema}.{name}"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:

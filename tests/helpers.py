@@ -14,16 +14,12 @@ TABLES = ("stat_feed", "monitored_schemas", "state_current", "state_history", "t
 
 
 def data_folder(scale: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR (``sf0.001``, ``sf0.01``, ``sf0.1``, ``odd``)."""
-    root = os.environ["TEST_DATA_DIR"]
-    if scale == "odd":
-        return os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(
-            os.path.join(root, "odd")
-        ) else os.path.join(root, "odd")
-    return os.path.join(root, scale)
+    """A folder of test tables under TEST_DATA_DIR: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the folder's tables registered as views under their names."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -35,13 +31,15 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
-        return ("d", str(v.normalize()) if v == v else "nan")
+        return ("d", str(v.normalize()))
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
         return ("f", round(v, 6))
     if isinstance(v, dt.datetime):
         return ("t", v.replace(tzinfo=None).isoformat())
+    if isinstance(v, dt.date):
+        return ("date", v.isoformat())
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, bool):
@@ -55,13 +53,13 @@ def as_multiset(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-def assert_same_rows(spark_rows, duck_rows, label: str = "") -> None:
+def assert_same_rows(spark_rows, other_rows, label: str = "") -> None:
     a = as_multiset(spark_rows)
-    b = as_multiset(duck_rows)
+    b = as_multiset(other_rows)
     if a != b:
         only_a = list((a - b).elements())[:5]
         only_b = list((b - a).elements())[:5]
         raise AssertionError(
             f"{label}: {sum(a.values())} vs {sum(b.values())} rows differ\n"
-            f"only in Spark: {only_a}\nonly in SQL: {only_b}"
+            f"only in Spark: {only_a}\nonly in the other: {only_b}"
         )
