@@ -19,6 +19,7 @@ from ..functions.keys import tracked_struct, version_id
 from ..spec import TABLE_STATS, Spec
 
 _T = "__t"
+_H = "__kh"
 
 
 def project_history(current: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
@@ -100,15 +101,26 @@ class HistoryUpdate:
         return out
 
 
+def key_hash(spec: Spec = TABLE_STATS) -> Column:
+    """A 64-bit hash of the key, carried next to it so that sorts and joins by key
+    compare a number first instead of long names with common prefixes."""
+    return F.xxhash64(*[F.col(k) for k in spec.key])
+
+
+def _by_key(spec: Spec) -> list[str]:
+    return [_H, *spec.key]
+
+
 def sequence_readings(accepted: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
     """Order each key's accepted readings by time and mark the first, last and changed ones.
 
     One exchange by key and one sort; every later step reuses both.
     """
-    w = Window.partitionBy(*spec.key).orderBy(F.col(spec.time).asc())
+    w = Window.partitionBy(*_by_key(spec)).orderBy(F.col(spec.time).asc())
     t = tracked_struct(spec.tracked)
     return (
-        accepted.withColumn(_T, t)
+        accepted.withColumn(_H, key_hash(spec))
+        .withColumn(_T, t)
         .withColumn("__prev", F.lag(F.col(_T)).over(w))
         .withColumn("__is_last", F.lead(F.col(spec.time)).over(w).isNull())
         .withColumn("__rn", F.row_number().over(w))
@@ -120,8 +132,8 @@ def current_rows(sequenced: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
     return sequenced.where(F.col("__is_last")).select(*spec.staged_columns)
 
 
-def _validity(df: DataFrame, spec: Spec, start: Column, end: Column) -> DataFrame:
-    cols = [F.col(c) for c in spec.payload_columns]
+def _validity(df: DataFrame, spec: Spec, start: Column, end: Column, keep: list[str] = ()) -> DataFrame:
+    cols = [F.col(c) for c in spec.payload_columns] + [F.col(c) for c in keep]
     return df.select(
         *cols,
         version_id(spec.key, start).alias(spec.scd_id),
@@ -149,7 +161,7 @@ def evolve(
     With ``as_of`` (a single cycle), new versions start and changed versions
     close at ``as_of`` instead of at the reading's observation time.
     """
-    key = list(spec.key)
+    key = _by_key(spec)
     changed = F.col("__prev").isNull() | ~F.col(_T).eqNullSafe(F.col("__prev"))
     vt = ntz_literal(as_of) if as_of is not None else F.col(spec.time)
 
@@ -159,7 +171,7 @@ def evolve(
         kept_closed = None
     else:
         kept_closed = closed_versions(history, spec)
-        stored_open = open_versions(history, spec)
+        stored_open = open_versions(history, spec).withColumn(_H, key_hash(spec))
         first = sequenced.where(F.col("__rn") == 1).select(
             *key, F.col(_T).alias("__ft"), vt.alias("__ftime")
         )
@@ -177,7 +189,7 @@ def evolve(
         end = F.when(F.lead(F.col(spec.time)).over(w).isNotNull(), vt)
     else:
         end = F.lead(F.col(spec.time)).over(w)
-    opened = _validity(kept.withColumn("__end", end), spec, vt, F.col("__end"))
+    opened = _validity(kept.withColumn("__end", end), spec, vt, F.col("__end"), keep=[_H])
 
     if prev_open is not None:
         first_new = opened.groupBy(*key).agg(F.min(F.col(spec.valid_from)).alias("__first_new"))

@@ -67,12 +67,14 @@ def dedupe_readings(staged: DataFrame, spec: Spec = TABLE_STATS, batch: str | No
     The remaining staged columns are compared in staged order with NULL lowest.
     This is a ``max`` over a struct, an aggregate with a map-side partial step,
     so a key reported thousands of times in one batch is reduced where it is
-    read instead of being shipped whole to one task.
+    read instead of being shipped whole to one task. A 64-bit hash of the group
+    leads the grouping columns: the sort-based aggregation then orders rows by
+    a number instead of by long names that share their first bytes.
     """
     group = list(spec.key) + ([batch] if batch else [])
     order = [spec.time, *spec.order_columns]
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("__best")
-    out = staged.groupBy(*group).agg(best)
+    out = staged.groupBy(F.xxhash64(*group).alias("__h"), *group).agg(best)
     picked = {c: F.col("__best." + c).alias(c) for c in order}
     cols = [picked.get(c, F.col(c)) for c in spec.staged_columns]
     if batch:
