@@ -65,12 +65,9 @@ def stage_live_snapshot(spark: SparkSession, folder: str, run_time: dt.datetime
 
 
 def _replay_into_store(spark: SparkSession, ds: Dataset, state: TrackedState | None) -> StateStore:
+    """Replay from ``state`` (or empty state) and publish into a new store."""
     store = StateStore(spark, fresh_dir(spark, "state"), ds.spec)
-    if state is not None:
-        seed = StateStore(spark, store.root, ds.spec)
-        _seed_store(seed, state)
-    result = replay(store.state(), ds.feed(), ds.allow_list, ds.spec)
-    store.commit(result)
+    store.commit(replay(state, ds.feed(), ds.allow_list, ds.spec))
     return store
 
 
@@ -133,9 +130,7 @@ def resume_replay_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def _refresh_into_store(spark: SparkSession, ds: Dataset, as_of: dt.datetime | None = None) -> StateStore:
     store = StateStore(spark, fresh_dir(spark, "state"), ds.spec)
-    _seed_store(store, _stored_state(ds))
-    result = refresh(store.state(), ds.feed(), ds.allow_list, ds.spec, as_of=as_of)
-    store.commit(result)
+    store.commit(refresh(_stored_state(ds), ds.feed(), ds.allow_list, ds.spec, as_of=as_of))
     return store
 
 
@@ -151,10 +146,8 @@ def refresh_history(spark: SparkSession, folder: str, as_of: dt.datetime | None
 
 def _live_into_store(spark: SparkSession, ds: Dataset, run_time: dt.datetime | None) -> StateStore:
     store = StateStore(spark, fresh_dir(spark, "state"), ds.spec)
-    _seed_store(store, _stored_state(ds))
     now = run_time or dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    result = refresh_live(store.state(), ds.live(), ds.allow_list, now, ds.spec)
-    store.commit(result)
+    store.commit(refresh_live(_stored_state(ds), ds.live(), ds.allow_list, now, ds.spec))
     return store
 
 

@@ -144,8 +144,12 @@ def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_daily_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    _, r = _replayed(spark, folder)
-    return reports.history_daily_calendar(r.history)
+    ds, r = _replayed(spark, folder)
+    # From empty state the latest version start is the latest staged reading time,
+    # which one column scan of the feed gives.
+    staged = stage_feed(ds.feed(), ds.allow_list, ds.spec)
+    last = staged.agg(F.to_date(F.max(ds.spec.time))).first()[0]
+    return reports.history_daily_calendar(r.history, last_day=last)
 
 
 def change_events(spark: SparkSession, folder: str) -> DataFrame:

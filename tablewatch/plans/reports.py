@@ -147,16 +147,18 @@ def history_as_of(history: DataFrame, at: dt.datetime, spec: Spec = TABLE_STATS)
     )
 
 
-def history_daily_calendar(history: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
+def history_daily_calendar(history: DataFrame, spec: Spec = TABLE_STATS, last_day: dt.date | None = None) -> DataFrame:
     """One row per table and calendar day with the state at the end of that day.
 
     A version is the end-of-day state for the days from its own start date up
     to the day before the next version's start date (the last version runs to
     the last day, the date of the latest version start in the whole history).
     Days are generated per version, so the work is the size of the output.
+    ``last_day`` may be given when the caller knows it more cheaply.
     """
     vf = F.col(spec.valid_from)
-    last_day = history.agg(F.to_date(F.max(vf))).first()[0]
+    if last_day is None:
+        last_day = history.agg(F.to_date(F.max(vf))).first()[0]
     nxt = F.lead(vf).over(_by_version(spec))
     spans = history.select(*spec.key, "table_id", "table_size_mb", "table_rows_estimate", vf).withColumn(
         "__next", nxt

@@ -67,10 +67,6 @@ class CycleResult:
         return apply_sequenced(self.state, sequenced, self.spec, self.as_of)
 
 
-def _is_empty(df: DataFrame | None) -> bool:
-    return df is None or df.isEmpty()
-
-
 def staged_filter(allow_list: AllowList, spec: Spec) -> object:
     """The staging predicate on raw feed columns (monitored, complete key, timed)."""
     if isinstance(allow_list, DataFrame):
@@ -133,11 +129,11 @@ def accepted_readings(
 
 
 def _stored(state: TrackedState | None) -> tuple[DataFrame | None, DataFrame | None]:
+    """The stored tables, as given: an empty table behaves like an absent one
+    because its mark is NULL (first load) and the joins find nothing in it."""
     if state is None:
         return None, None
-    current = None if _is_empty(state.current) else state.current
-    history = None if _is_empty(state.history) else state.history
-    return current, history
+    return state.current, state.history
 
 
 def apply_readings(

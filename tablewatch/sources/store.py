@@ -62,6 +62,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root}/commits"
+        self._latest: tuple[int, str] | None = None
 
     def entries(self) -> DataFrame | None:
         try:
@@ -70,11 +71,15 @@ class CommitLog:
             return None
 
     def latest(self) -> tuple[int, str] | None:
+        """The newest commit. Remembered after this log's own commits (single writer)."""
+        if self._latest is not None:
+            return self._latest
         log = self.entries()
         if log is None:
             return None
         row = log.orderBy(F.col("version").desc()).select("version", "attempt").first()
-        return None if row is None else (int(row[0]), row[1])
+        self._latest = None if row is None else (int(row[0]), row[1])
+        return self._latest
 
     def attempts_up_to(self, version: int) -> list[str] | DataFrame:
         log = self.entries()
@@ -93,6 +98,7 @@ class CommitLog:
     def commit(self, version: int, attempt: str, trigger: int | None = None) -> None:
         row = self.spark.createDataFrame([(version, attempt, utc_now(), trigger)], _LOG_SCHEMA)
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/v={version}")
+        self._latest = (version, attempt)
 
 
 def write_history(history: DataFrame, location: str, spec: Spec = TABLE_STATS, mode: str = "errorifexists") -> None:
@@ -184,24 +190,30 @@ class StateStore:
         """Write a cycle's current table and history, then publish them with one record.
 
         A cycle that accepted nothing is a no-op and returns the current version.
-        The sequenced readings are persisted once so that the three writes do not
-        each recompute the feed scan and shuffles.
+        The first commit of a store also adopts the closed versions of the state
+        the cycle started from, so a store can take over state kept elsewhere.
+        The sequenced readings are persisted once so that the writes do not each
+        recompute the feed scan and shuffles.
         """
         seq = result.sequenced.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if seq.isEmpty():
-                return self.version()
+            previous = self.version()
+            if seq.isEmpty() and (previous is not None or result.state is None):
+                return previous
             cycle = result.rebuild(seq)
             attempt = uuid.uuid4().hex
             spec = self.spec
             cycle.current.select(*spec.staged_columns).write.mode("errorifexists").parquet(
                 f"{self.root}/current/attempt={attempt}"
             )
+            closed = cycle.update.newly_closed()
+            if previous is None and cycle.update.kept_closed is not None:
+                closed = cycle.update.kept_closed.select(*spec.history_columns).unionByName(closed)
             write_history(cycle.update.still_open(), f"{self.root}/history_open/attempt={attempt}", spec)
-            write_history(cycle.update.newly_closed(), f"{self.root}/history_closed/attempt={attempt}", spec)
+            write_history(closed, f"{self.root}/history_closed/attempt={attempt}", spec)
             if fail_before_commit:
                 raise RuntimeError("stopped before the commit record")
-            version = (self.version() or 0) + 1
+            version = (previous or 0) + 1
             self.log.commit(version, attempt, trigger)
             return version
         finally:
