@@ -85,6 +85,12 @@ class HistoryUpdate:
             out = out.unionByName(p)
         return out
 
+    def touched(self) -> DataFrame:
+        """Previously open versions (possibly closed now) and the versions opened by the update."""
+        if self.previous_open is None:
+            return self.opened
+        return self.previous_open.unionByName(self.opened)
+
     def newly_closed(self) -> DataFrame:
         """Versions that are closed after the update but were open (or absent) before."""
         vt = F.col(self.spec.valid_to)

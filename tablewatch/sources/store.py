@@ -196,6 +196,7 @@ class StateStore:
         recompute the feed scan and shuffles.
         """
         seq = result.sequenced.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = None
         try:
             previous = self.version()
             if seq.isEmpty() and (previous is not None or result.state is None):
@@ -206,10 +207,14 @@ class StateStore:
             cycle.current.select(*spec.staged_columns).write.mode("errorifexists").parquet(
                 f"{self.root}/current/attempt={attempt}"
             )
-            closed = cycle.update.newly_closed()
+            # Versions this cycle opened or closed, computed once for both writes
+            # (range clustering samples its input before writing it).
+            changed = cycle.update.touched().persist(StorageLevel.MEMORY_AND_DISK)
+            vt = F.col(spec.valid_to)
+            closed = changed.where(vt.isNotNull())
             if previous is None and cycle.update.kept_closed is not None:
                 closed = cycle.update.kept_closed.select(*spec.history_columns).unionByName(closed)
-            write_history(cycle.update.still_open(), f"{self.root}/history_open/attempt={attempt}", spec)
+            write_history(changed.where(vt.isNull()), f"{self.root}/history_open/attempt={attempt}", spec)
             write_history(closed, f"{self.root}/history_closed/attempt={attempt}", spec)
             if fail_before_commit:
                 raise RuntimeError("stopped before the commit record")
@@ -217,6 +222,8 @@ class StateStore:
             self.log.commit(version, attempt, trigger)
             return version
         finally:
+            if changed is not None:
+                changed.unpersist()
             seq.unpersist()
 
 
