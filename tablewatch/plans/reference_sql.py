@@ -731,8 +731,10 @@ FROM a LEFT JOIN current_rows c USING (database_name, schema_name, table_name)
 VERSION_DURATIONS_SQL = f"""
 {_REPLAY}
 SELECT database_name, schema_name, table_name, count(*) AS versions, count(valid_to) AS closed_versions,
-  avg((epoch_us(valid_to) - epoch_us(valid_from)) / 1e6) AS mean_closed_seconds,
-  CAST(floor(max((epoch_us(valid_to) - epoch_us(valid_from)) / 1e6)) AS BIGINT) AS max_closed_seconds
+  CASE WHEN count(valid_to) > 0
+       THEN CAST(sum(epoch_us(valid_to) - epoch_us(valid_from)) AS DOUBLE) / CAST(count(valid_to) AS DOUBLE) / 1e6
+  END AS mean_closed_seconds,
+  CAST(floor(max(epoch_us(valid_to) - epoch_us(valid_from)) / 1e6) AS BIGINT) AS max_closed_seconds
 FROM history GROUP BY ALL
 """
 

@@ -243,13 +243,24 @@ def table_lifecycle(history: DataFrame, current: DataFrame, spec: Spec = TABLE_S
 
 
 def version_durations(history: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
-    """Versions, closed versions, and the mean and longest closed duration per table."""
-    secs = seconds_between(F.col(spec.valid_from), F.col(spec.valid_to))
-    return history.groupBy(*spec.key).agg(
+    """Versions, closed versions, and the mean and longest closed duration per table.
+
+    Durations are summed as whole microseconds (exact) and divided once.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.col(spec.valid_from), F.col(spec.valid_to))
+    agg = history.groupBy(*spec.key).agg(
         F.count(F.lit(1)).alias("versions"),
         F.count(F.col(spec.valid_to)).alias("closed_versions"),
-        F.avg(secs).alias("mean_closed_seconds"),
-        F.max(F.floor(secs)).cast("bigint").alias("max_closed_seconds"),
+        F.sum(micros).alias("__sum_us"),
+        F.max(micros).alias("__max_us"),
+    )
+    mean = F.col("__sum_us").cast("double") / F.col("closed_versions").cast("double") / F.lit(1_000_000.0)
+    return agg.select(
+        *spec.key,
+        "versions",
+        "closed_versions",
+        F.when(F.col("closed_versions") > 0, mean).alias("mean_closed_seconds"),
+        F.floor(F.col("__max_us") / F.lit(1_000_000)).cast("bigint").alias("max_closed_seconds"),
     )
 
 
