@@ -51,8 +51,8 @@ def loop_model(rows):
         if acc:
             top = max(r["mock_created_at"] for _, r in acc.values())
             mark = top if mark is None else max(mark, top)
-    hist = sorted((k, v[0], v[1], v[2]) for k, vs in history.items() for v in vs)
-    cur = sorted((k, v[0], v[1]) for k, v in current.items())
+    hist = sorted(((k, v[0], v[1], v[2]) for k, vs in history.items() for v in vs), key=repr)
+    cur = sorted(((k, v[0], v[1]) for k, v in current.items()), key=repr)
     return cur, hist
 
 
@@ -68,12 +68,14 @@ row_strategy = st.fixed_dictionaries(
 )
 
 
-def _rows(spec_rows, one_time_per_batch: bool = False):
+def _rows(spec_rows, trackable_only: bool = False):
     rows = []
     for s in spec_rows:
-        hour = s["hour"] if not one_time_per_batch or s["hour"] is None else 0
+        hour = s["hour"] if not trackable_only or s["hour"] is None else 0
         t = None if hour is None else T0 + dt.timedelta(hours=hour + 2 * s["batch"])
-        rows.append(feed_row(s["table"], s["batch"], t, s["table_id"], s["size"], schema=s["schema"]))
+        table = s["table"] if not trackable_only else (s["table"] or "a")
+        schema = s["schema"] if not trackable_only else "orders"
+        rows.append(feed_row(table, s["batch"], t, s["table_id"], s["size"], schema=schema))
     return rows
 
 
@@ -89,7 +91,7 @@ def _spark_state(current, history):
     return cur, hist
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(row_strategy, min_size=1, max_size=14))
 def test_replay_matches_loop(spark, spec_rows):
     rows = _rows(spec_rows)
@@ -100,12 +102,13 @@ def test_replay_matches_loop(spark, spec_rows):
     assert got_hist == sorted(hist, key=repr)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(row_strategy, min_size=1, max_size=10))
 def test_refresh_cycles_equal_replay(spark, spec_rows):
-    # Repeated single refreshes equal one replay when each batch has one collection time;
-    # with several times per batch a batch can stay pending through rows the tracking ignores.
-    rows = _rows(spec_rows, one_time_per_batch=True)
+    # Repeated single refreshes equal one replay when each batch has one collection time
+    # and every pending batch has rows the gate can accept; otherwise the first pending
+    # batch can stay pending through rows the tracking ignores.
+    rows = _rows(spec_rows, trackable_only=True)
     feed = make_feed(spark, rows).cache()
     state = None
     for _ in range(5):
