@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, data_folder, duck
-from tablewatch.plans import jobs, queries as q, reference_sql as sql
+from tablewatch.plans import jobs, queries as q, expected_sql as sql
 
 CASES = [
     (jobs.stage_feed_batch, sql.STAGED_FIRST_BATCH_SQL),

@@ -6,7 +6,7 @@ import math
 
 from helpers import data_folder, duck
 from tablewatch.plans import jobs, queries as q
-from tablewatch.plans.reference_sql import REPLAY_CTES
+from tablewatch.plans.expected_sql import REPLAY_CTES
 
 
 def test_approx_distinct_tables_within_five_percent(spark):
