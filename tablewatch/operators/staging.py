@@ -87,13 +87,18 @@ def with_position(df: DataFrame, key: Iterable[str] = TABLE_STATS.key, name: str
     """Add a 1-based position that increases with the key order (NULLs last).
 
     A global sort is range-partitioned by Spark, and ``row_number`` over an
-    unpartitioned window would pull every row into one task; instead the
-    position is the global rank computed from per-partition counts of the
-    range-sorted data, which stays distributed.
+    unpartitioned window would pull every row into one task. Instead the sorted
+    rows are checkpointed once (range bounds come from sampling, so the order
+    must not be recomputed), counted per partition, and each row's position is
+    its partition's offset plus its index inside the partition.
     """
     order = [F.col(k).asc_nulls_last() for k in key]
-    sorted_df = df.orderBy(*order).withColumn("__pid", F.spark_partition_id())
-    sorted_df = sorted_df.withColumn("__mid", F.monotonically_increasing_id())
+    sorted_df = (
+        df.orderBy(*order)
+        .withColumn("__pid", F.spark_partition_id())
+        .withColumn("__mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     counts = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     offsets = counts.withColumn(
         "__offset",
