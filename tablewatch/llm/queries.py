@@ -11,7 +11,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablewatch.llm import common_lines, languages, packing, repeated_bytes, similar_sets
+from tablewatch.llm import (
+    common_lines,
+    exact_search,
+    graph_search,
+    languages,
+    licence_scan,
+    main_text,
+    packing,
+    pieces,
+    repeated_bytes,
+    similar_sets,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +70,41 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles overlap by 80 percent."""
     return similar_sets.similar_groups(_documents(spark, folder))
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, counted and summed up, and whether they decode to the same text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    coded = _documents(spark, folder).select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("ids").alias("ids_crc32"),
+        pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("restored"),
+    )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences among whole documents and their lines."""
+    return licence_scan.scan(_documents(spark, folder))
+
+
+def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, from small-world graphs."""
+    return graph_search.nearest(_embeddings(spark, folder), F.col("vec_id") % 20 == 0)
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact 20 largest products of every twentieth vector, over components in steps of 1/64."""
+    return exact_search.exact_top(_embeddings(spark, folder), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    found = pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
