@@ -7,11 +7,13 @@ a single document first, so most documents have nothing left to look up.
 
 1. ``prefixes`` asks, range by range of shingle hashes, which shingles more than
    one document holds, and keeps the shared part of each document's prefix.
-2. Documents with the same prefix and size form a group. Groups are compared
-   with the first group on each list that they share, and members with the first
-   of their own group. That is a star of pairs, never all pairs of a list.
+2. Documents with the same prefix and size form a group. On each list, groups are
+   compared with a few central ones, those with the fewest shingles of their own,
+   and members with one of their own group. That is a few stars of pairs, never
+   all pairs of a list.
 3. Where a list still holds documents of several components, the ones outside
-   its main component are compared with all others on it.
+   its main component are compared with all others on it that could be similar by
+   their sizes and the shingle's place in both prefixes.
 
 Every pair is verified on whole texts.
 """
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tablewatch.llm.buffers import flat_bytes, row_blocks
 from tablewatch.llm.components import connected
@@ -35,6 +37,11 @@ PERCENT = 80
 #: Larger sets hold enough shingles below a smaller hash: 7 standard deviations more than their prefix needs.
 CLASSES = ((0, 100, 1.0), (100, 400, 0.6), (400, 1 << 40, 0.4))
 
+#: Numbers of 64 bits that outline a set: a bit is on if any shingle falls on it.
+OUTLINE = 16
+#: Central groups on each list.
+CENTRES = 4
+
 ASKED, SHARED, SIZES = 0, 1, 2
 _SALTS = mix(np.arange(1, len(CLASSES) + 1, dtype=np.uint64))
 
@@ -44,6 +51,12 @@ def _spare(n: int, percent: int) -> int:
     return n - -(-percent * n // 100)
 
 
+def _outline(shingles: np.ndarray) -> list[int]:
+    held = np.zeros(64 * OUTLINE, bool)
+    held[(shingles >> np.uint64(54)).astype(np.int64)] = True
+    return np.packbits(held).view(np.int64).tolist()
+
+
 def _ask(ranges: int, percent: int):
     """For each block of texts: its shingles by range of hashes, and the size of every text.
 
@@ -59,13 +72,13 @@ def _ask(ranges: int, percent: int):
             entries, found = [], []
             for key in keys[low:high].tolist():
                 one = next(sets)
-                n = len(one)
-                entries.append((key, n, 0, -1))
+                n, bits = len(one), _outline(one)
+                entries.append((key, n, 0, -1, *bits))
                 for c, (over, upto, share) in enumerate(CLASSES):
                     if n and 100 * n >= percent * over and n <= upto:
                         known = one[: np.searchsorted(one, np.uint64(int(share * (2**64 - 1))))] if share < 1 else one
                         found.append(mix(known ^ _SALTS[c]))
-                        entries.append((key, n, len(known), len(found) - 1))
+                        entries.append((key, n, len(known), len(found) - 1, *bits))
             owners = np.repeat(np.arange(len(found), dtype=np.uint16), [len(x) for x in found])
             tokens = np.concatenate(found) if found else np.empty(0, np.uint64)
             order = np.argsort(tokens)
@@ -122,7 +135,7 @@ def _keep_prefixes(percent: int):
         kinds = np.array(table["kind"].to_pylist())
         blobs, by = table["tokens"].to_pylist(), table["owners"].to_pylist()
         entries = np.unique(
-            np.concatenate([np.frombuffer(blobs[i], np.int64).reshape(-1, 4) for i in np.flatnonzero(kinds == SIZES)]), axis=0
+            np.concatenate([np.frombuffer(blobs[i], np.int64).reshape(-1, 4 + OUTLINE) for i in np.flatnonzero(kinds == SIZES)]), axis=0
         )
         rest = np.flatnonzero(kinds != SIZES)
         tokens = np.concatenate([np.frombuffer(blobs[i], np.uint64) for i in rest] + [np.empty(0, np.uint64)])
@@ -131,17 +144,18 @@ def _keep_prefixes(percent: int):
         tokens, owners = tokens[order].view(np.int64), owners[order]
         edges = np.searchsorted(owners, np.arange(int(entries[:, 3].max(initial=-1)) + 2))
         out = []
-        for key, n, known, owner in entries.tolist():
+        for key, n, known, owner, *bits in entries.tolist():
             if owner < 0:
-                out.append((key, n, None))
+                out.append((key, n, 0, None, None))
                 continue
             a, b = edges[owner], edges[owner + 1]
-            wanted = _spare(n, percent) + 1 - (known - (b - a))
+            alone = known - (b - a)
+            wanted = _spare(n, percent) + 1 - alone
             if wanted > 0 and b > a:
-                out.append((key, n, tokens[a : min(b, a + wanted)]))
-        text, size, prefix = zip(*out)
+                out.append((key, n, alone, tokens[a : min(b, a + wanted)], bits))
+        text, size, alone, prefix, bits = zip(*out)
         return pa.table(
-            {"text_key": pa.array(text, pa.int64()), "size": pa.array(size, pa.int32()), "prefix": pa.array(prefix, pa.list_(pa.int64()))}
+            {"text_key": pa.array(text, pa.int64()), "size": pa.array(size, pa.int32()), "alone": pa.array(alone, pa.int32()), "prefix": pa.array(prefix, pa.list_(pa.int64())), "bits": pa.array(bits, pa.list_(pa.int64()))}
         )
 
     return keep
@@ -174,6 +188,21 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _possible(percent: int) -> Column:
+    """Whether two rows of a list can be a pair whose first common shingle this is.
+
+    An accepted pair has room for few shingles that the other side lacks. Those are
+    all before this one in a prefix, the ones of a single document included, and at
+    least as many as there are bits in one outline only.
+    """
+    common = F.ceil(F.lit(percent) * (F.col("size") + F.col("first_size")) / F.lit(100 + percent) - 1e-6)
+    rows = [F.col("size") - common, F.col("first_size") - common]
+    bits = [(F.col("bits")[i], F.col("first_bits")[i]) for i in range(OUTLINE)]
+    only = [sum((F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in side), F.lit(0)) for side in (bits, [(b, a) for a, b in bits])]
+    places = [F.col("alone") + F.col("place"), F.col("first_alone") + F.col("first_place")]
+    return (places[0] <= rows[0]) & (places[1] <= rows[1]) & (only[0] <= rows[0]) & (only[1] <= rows[1])
+
+
 def _components(texts: DataFrame, percent: int) -> DataFrame:
     """Of every distinct text: size of its set, least id, and the least id and a text of its component.
 
@@ -187,24 +216,25 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
         .groupBy("range")
         .applyInArrow(_answer, "block long, kind int, tokens binary, owners binary")
         .groupBy("block")
-        .applyInArrow(_keep_prefixes(percent), "text_key long, size int, prefix array<bigint>")
+        .applyInArrow(_keep_prefixes(percent), "text_key long, size int, alone int, prefix array<bigint>, bits array<bigint>")
         .distinct()
         .checkpoint()
     )
     sizes = prefixes.where("prefix is null").select("text_key", "size")
-    members = prefixes.where("prefix is not null").withColumn("group", F.xxhash64("size", "prefix"))
-    groups = members.groupBy("group", "size", "prefix").agg(F.min("text_key").alias("text_key"))
-    lists = groups.select("text_key", "size", F.explode("prefix").alias("token"))
-    near = (F.col("size") * percent <= F.col("first_size") * 100) & (F.col("first_size") * percent <= F.col("size") * 100)
-    firsts = (
-        lists.groupBy("token")
-        .agg(F.min("text_key").alias("first"), F.min_by("size", "text_key").alias("first_size"), F.count("*").alias("n"))
-        .where("n > 1")
+    members = prefixes.where("prefix is not null").withColumn("group", F.xxhash64("size", "alone", "prefix"))
+    groups = members.groupBy("group", "size", "alone", "prefix").agg(
+        F.min("text_key").alias("text_key"), F.min_by("bits", "text_key").alias("bits")
+    )
+    lists = groups.select("text_key", "size", "alone", "bits", F.posexplode("prefix").alias("place", "token"))
+    centres = (
+        lists.groupBy("token", F.pmod("text_key", F.lit(CENTRES)).alias("slot"))
+        .agg(F.min_by(F.struct("text_key", "size", "alone", "bits", "place"), F.struct("alone", "text_key")).alias("first"))
+        .select("token", *(F.col(f"first.{c}").alias(f"first_{c}") for c in ("text_key", "size", "alone", "bits", "place")))
     )
     star = (
-        lists.join(firsts, "token")
-        .where(near & (F.col("text_key") != F.col("first")))
-        .select(F.col("first").alias("a"), F.col("text_key").alias("b"))
+        lists.join(centres, "token")
+        .where(_possible(percent) & (F.col("text_key") != F.col("first_text_key")))
+        .select(F.least("text_key", "first_text_key").alias("a"), F.greatest("text_key", "first_text_key").alias("b"))
         .unionByName(
             members.select("group", F.col("text_key").alias("b"))
             .join(groups.select("group", F.col("text_key").alias("a")), "group")
@@ -221,7 +251,7 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
     links = _verified(star, content, percent).checkpoint()
     roots = connected(links)
     on_lists = (
-        members.select("text_key", "size", F.explode("prefix").alias("token"))
+        members.select("text_key", "size", "alone", "bits", F.posexplode("prefix").alias("place", "token"))
         .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
         .withColumn("root", F.coalesce("root", "text_key"))
     )
@@ -232,14 +262,14 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
         .agg(F.max_by("root", "count").alias("main"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    mixed = on_lists.join(main, "token").select("token", "text_key", "size", "root", "main")
-    stray = mixed.where("root <> main").select("token", *(F.col(c).alias(f"first_{c}") for c in ("text_key", "size", "root")))
+    mixed = on_lists.join(main, "token").select("token", "text_key", "size", "alone", "bits", "place", "root", "main")
+    stray = mixed.where("root <> main").select("token", *(F.col(c).alias(f"first_{c}") for c in ("text_key", "size", "alone", "bits", "place", "root")))
     late = (
         mixed.join(stray, "token")
-        .where(near & (F.col("root") != F.col("first_root")) & ((F.col("root") == F.col("main")) | (F.col("text_key") > F.col("first_text_key"))))
+        .where(_possible(percent) & (F.col("root") != F.col("first_root")) & ((F.col("root") == F.col("main")) | (F.col("text_key") > F.col("first_text_key"))))
         .select(F.least("text_key", "first_text_key").alias("a"), F.greatest("text_key", "first_text_key").alias("b"))
         .distinct()
-        .join(star.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+        .join(star, ["a", "b"], "left_anti")
     )
     roots = connected(links.unionByName(_verified(late, content, percent)))
     ids = (
