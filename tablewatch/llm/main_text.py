@@ -18,10 +18,6 @@ from importlib.resources import files
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>|<[!?/][^>]*>|[^<]+|<",
-    re.S,
-)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARK = re.compile(r"\bdata-(main|other)\b")
@@ -42,6 +38,12 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 RAW = frozenset("script style noscript template iframe object svg textarea select button title".split())
+_TOKEN = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{'|'.join(sorted(RAW))})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>|<[!?/][^>]*>|[^<]+|<",
+    re.S | re.I,
+)
+
 #: A start tag of the second kind ends an open element of the first.
 ENDS = {
     "p": frozenset(
@@ -69,7 +71,7 @@ def _traits(tag: str, attributes: str) -> tuple[tuple[str, ...], int | None]:
 def parse(page: str) -> tuple[list[int], list[tuple[str, ...]], list[int | None], list[str | None]]:
     """Nodes in page order: parent, traits, label, and the text of those that are runs of text."""
     parents, traits, labels, texts = [-1], [("<root>",)], [None], [None]
-    stack, run, linked, in_link, skip = [(0, "")], [], 0, 0, ""
+    stack, run, linked, in_link = [(0, "")], [], 0, 0
 
     def close_run() -> None:
         nonlocal linked
@@ -83,18 +85,14 @@ def parse(page: str) -> tuple[list[int], list[tuple[str, ...]], list[int | None]
         linked = 0
 
     for token in _TOKEN.finditer(page):
-        tag = token[2] or token[5]
+        tag = token[3] or token[6]
         if tag is None:
-            if not skip and (token[0][0] != "<" or token[0] == "<"):
+            if token[0][0] != "<" or token[0] == "<":
                 run.append(token[0])
                 linked += len(token[0]) if in_link else 0
             continue
-        tag, closing = tag.lower(), bool(token[1] or token[4])
-        if skip:
-            skip = "" if closing and tag == skip else skip
-        elif tag in RAW and not closing:
-            skip = tag
-        elif tag in INLINE:
+        tag, closing = tag.lower(), bool(token[2] or token[5])
+        if tag in INLINE:
             if tag == "a":
                 in_link = 0 if closing else 1
             if tag == "br":
@@ -109,7 +107,7 @@ def parse(page: str) -> tuple[list[int], list[tuple[str, ...]], list[int | None]
             elif tag not in EMPTY:
                 while tag in ENDS.get(stack[-1][1], ()):
                     stack.pop()
-                look, label = _traits(tag, token[3] or token[6] or "")
+                look, label = _traits(tag, token[4] or token[7] or "")
                 parents.append(stack[-1][0])
                 traits.append(look)
                 labels.append(label)
