@@ -140,11 +140,6 @@ def stage(
     return out
 
 
-def live_run_time() -> dt.datetime:
-    """Take the UTC clock once for a live run."""
-    return utc_now()
-
-
 def complete_keys(df: DataFrame, key: Iterable[str]) -> Column:
     """Predicate: every key part is non-NULL."""
     cond = F.lit(True)

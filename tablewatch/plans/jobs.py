@@ -88,12 +88,6 @@ def _seed_store(store: StateStore, state: TrackedState) -> None:
     store.log.commit((store.version() or 0) + 1, attempt)
 
 
-def replay_current_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """The current table after replaying the whole feed from empty state (lazy, not stored)."""
-    ds = Dataset(spark, folder)
-    return replay(None, ds.feed(), ds.allow_list, ds.spec).current
-
-
 def replay_history_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The type-2 history after replaying the whole feed from empty state (lazy, not stored)."""
     ds = Dataset(spark, folder)

@@ -8,7 +8,7 @@ it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import entity_key
@@ -65,43 +65,47 @@ def exact_repeat_rows(feed: DataFrame) -> DataFrame:
     return counted.where(F.col("copies") >= 2).select(*FEED_COLUMNS, "copies")
 
 
+def _with_match(rows: DataFrame, name: Column, allow_list, flag: str) -> DataFrame:
+    """Add whether ``name`` is a monitored schema; the allow-list may be names or a table with ``schema_name``."""
+    if not isinstance(allow_list, DataFrame):
+        return rows.withColumn(flag, F.coalesce(name.isin(flatten_allow_list(allow_list)), F.lit(False)))
+    names = allow_list.select(F.col("schema_name").alias("__name"), F.lit(True).alias(flag)).distinct()
+    joined = rows.withColumn("__wanted", name).join(names, F.col("__wanted") == F.col("__name"), "left")
+    return joined.drop("__wanted", "__name").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
 def unmonitored_schemas(feed: DataFrame, allow_list) -> DataFrame:
     """Raw schemas outside the allow-list, with rows, tables and a case/space-insensitive match."""
-    names = flatten_allow_list(allow_list)
-    outside = feed.where(~F.coalesce(F.col("schema").isin(names), F.lit(False)))
-    pairs = outside.groupBy("schema", "database", "table").agg(F.count(F.lit(1)).alias("__n"))
+    pairs = feed.groupBy("schema", "database", "table").agg(F.count(F.lit(1)).alias("__n"))
     agg = pairs.groupBy("schema").agg(F.sum("__n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("tables"))
+    outside = _with_match(agg, F.col("schema"), allow_list, "__exact").where(~F.col("__exact"))
     cleaned = F.lower(F.trim(F.col("schema")))
-    return agg.withColumn("cleaned_match", F.when(cleaned.isin(names), cleaned))
+    matched = _with_match(outside, cleaned, allow_list, "__cleaned")
+    return matched.select("schema", "rows", "tables", F.when(F.col("__cleaned"), cleaned).alias("cleaned_match"))
 
 
 def feed_validation(feed: DataFrame, allow_list, spec: Spec = TABLE_STATS) -> DataFrame:
-    """Feed rows that the tracking jobs would drop, alter or mistrust, with every failed rule.
+    """Every feed row with the rules it fails; see :func:`quarantine` and :func:`passed` for the two parts.
 
     Rules: ``null_name``, ``null_time``, ``long_name`` (a part over 255
     characters), ``schema_spelling`` (not monitored exactly, but after
     trimming and lower-casing), ``late`` (before its batch's time) and
-    ``repeat`` (of n identical rows, n-1 carry it). Identical rows fail the
-    same row rules, so repeats are counted per distinct row and the n-1 flags
-    are assigned by joining each row to its group's first row id; a huge group
-    is split by adaptive skew-join handling rather than sent to one task.
+    ``repeat`` (of n identical rows, n-1 carry it). Identical rows are grouped
+    first, with their number, and written out again at the end, so the other
+    rules are checked once for each distinct row.
     """
-    names = flatten_allow_list(allow_list)
-    batch_time = feed.groupBy(spec.batch).agg(F.max(spec.source_time).alias("__batch_time"))
-    rows = feed.withColumn("__rid", F.monotonically_increasing_id())
-    firsts = rows.groupBy(*FEED_COLUMNS).agg(F.min("__rid").alias("__first"), F.count(F.lit(1)).alias("__copies"))
-    firsts = firsts.select(*[F.col(c).alias("__g_" + c) for c in FEED_COLUMNS], "__first", "__copies")
-    joined = rows.join(firsts, on=_null_safe_on(FEED_COLUMNS, ["__g_" + c for c in FEED_COLUMNS]), how="inner")
-    joined = joined.join(batch_time, on=spec.batch, how="left")
+    batch_time = feed.groupBy(F.col(spec.batch).alias("__batch")).agg(F.max(spec.source_time).alias("__batch_time"))
+    rows = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    rows = rows.join(batch_time, F.col(spec.batch).eqNullSafe(F.col("__batch")), "left")
+    rows = _with_match(rows, F.col("schema"), allow_list, "__exact")
+    rows = _with_match(rows, F.lower(F.trim(F.col("schema"))), allow_list, "__cleaned")
     t = F.col(spec.source_time)
     null_name = F.col("database").isNull() | F.col("schema").isNull() | F.col("table").isNull()
     long_name = (
         (F.char_length("database") > 255) | (F.char_length("schema") > 255) | (F.char_length("table") > 255)
     )
-    monitored = F.coalesce(F.col("schema").isin(names), F.lit(False))
-    spelling = ~monitored & F.coalesce(F.lower(F.trim(F.col("schema"))).isin(names), F.lit(False))
     late = F.coalesce(t < F.col("__batch_time"), F.lit(False))
-    repeat = F.col("__rid") != F.col("__first")
+    rows = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__copies"))))
     # Rule names in ascending order, so the array is already sorted.
     reasons = F.array_compact(
         F.array(
@@ -109,11 +113,11 @@ def feed_validation(feed: DataFrame, allow_list, spec: Spec = TABLE_STATS) -> Da
             F.when(F.coalesce(long_name, F.lit(False)), F.lit("long_name")),
             F.when(null_name, F.lit("null_name")),
             F.when(t.isNull(), F.lit("null_time")),
-            F.when(repeat, F.lit("repeat")),
-            F.when(spelling, F.lit("schema_spelling")),
+            F.when(F.col("__copy") > 1, F.lit("repeat")),
+            F.when(~F.col("__exact") & F.col("__cleaned"), F.lit("schema_spelling")),
         )
     )
-    return joined.select(*FEED_COLUMNS, reasons.alias("reasons"))
+    return rows.select(*FEED_COLUMNS, reasons.alias("reasons"))
 
 
 def quarantine(validated: DataFrame) -> DataFrame:

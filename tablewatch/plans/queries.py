@@ -144,12 +144,8 @@ def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_daily_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    ds, r = _replayed(spark, folder)
-    # From empty state the latest version start is the latest staged reading time,
-    # which one column scan of the feed gives.
-    staged = stage_feed(ds.feed(), ds.allow_list, ds.spec)
-    last = staged.agg(F.to_date(F.max(ds.spec.time))).first()[0]
-    return reports.history_daily_calendar(r.history, last_day=last)
+    _, r = _replayed(spark, folder)
+    return reports.history_daily_calendar(r.history.checkpoint())
 
 
 def change_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,16 +211,6 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_keys(Dataset(spark, folder).feed(), HEAVY_SHARE)
 
 
-def staged_feed(spark: SparkSession, folder: str) -> DataFrame:
-    ds = Dataset(spark, folder)
-    return stage_feed(ds.feed(), ds.allow_list, ds.spec).drop(F.col(ds.spec.batch))
-
-
-# Models over the accepted readings.
-
-FORECAST_HORIZON_DAYS = 30.0
-GROWTH_PROFILES = 4
-
 
 def size_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from . import models

@@ -19,9 +19,6 @@ from ..functions.clock import ntz_literal, seconds_between
 from ..functions.risk import parse_risk_event
 from ..spec import TABLE_STATS, Spec
 
-# Largest number of batch times inlined into an expression by dropped_tables.
-MAX_INLINE_BATCHES = 200_000
-
 
 def _by_version(spec: Spec) -> Window:
     return Window.partitionBy(*spec.key).orderBy(F.col(spec.valid_from).asc())
@@ -292,42 +289,21 @@ def batch_times(feed: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
 def dropped_tables(current: DataFrame, feed: DataFrame, min_missed: int = 3, spec: Spec = TABLE_STATS) -> DataFrame:
     """Current tables not observed in at least ``min_missed`` batches after their last reading.
 
-    A batch's time is the greatest collection time of its rows. Counting the
-    batch times after each row's time is a lookup by day: a small table with one
-    row per day of the batch schedule holds the number of batch times on later
-    days and that day's own batch times. Each current row joins its day and
-    adds the later times of that day, so the work is linear in the rows.
+    A batch's time is the greatest collection time of its rows. The times of
+    batches and of last readings are put in one order, with one row per distinct
+    time, and each time counts the batches after it.
     """
-    times = batch_times(feed, spec).where(F.col("batch_time").isNotNull())
-    per_day = times.groupBy(F.to_date("batch_time").alias("__day")).agg(
-        F.count(F.lit(1)).alias("__n"), F.collect_list("batch_time").alias("__times")
-    )
-    bounds = per_day.agg(F.min("__day"), F.max("__day"), F.sum("__n")).first()
-    lo, hi, total = bounds[0], bounds[1], bounds[2] or 0
     t = F.col(spec.time)
-    base = current.select(*spec.key, t)
-    if lo is None:
-        missed = F.when(t.isNotNull(), F.lit(0).cast("bigint"))
-        return base.withColumn("missed_batches", missed).where(F.col("missed_batches") >= min_missed)
-    span = (hi - lo).days + 1
-    if span > MAX_INLINE_BATCHES:
-        raise ValueError("batch schedule spans too many days for the day lookup")
-    spark = current.sparkSession
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("__day"))
-    days = days.join(per_day, "__day", "left").withColumn("__n", F.coalesce("__n", F.lit(0)))
-    later = Window.orderBy(F.col("__day").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("__after", F.coalesce(F.sum("__n").over(later), F.lit(0)))
-    joined = base.join(F.broadcast(days.select("__day", "__after", "__times")), F.to_date(t) == F.col("__day"), "left")
-    same_day = F.coalesce(F.size(F.filter(F.col("__times"), lambda x: x > t)), F.lit(0))
-    d = F.to_date(t)
+    batches = batch_times(feed, spec).select(F.col("batch_time").alias(spec.time), F.lit(1).alias("__n"))
+    times = batches.unionByName(current.select(t, F.lit(0).alias("__n"))).where(t.isNotNull())
+    later = Window.orderBy(t.desc()).rowsBetween(Window.unboundedPreceding, -1)
     missed = (
-        F.when(t.isNull(), F.lit(None))
-        .when(d < F.lit(lo), F.lit(total))
-        .when(d > F.lit(hi), F.lit(0))
-        .otherwise(F.col("__after") + same_day)
-    ).cast("bigint")
-    out = joined.select(*spec.key, t, missed.alias("missed_batches"))
-    return out.where(F.col("missed_batches") >= min_missed)
+        times.groupBy(t)
+        .agg(F.sum("__n").alias("__n"))
+        .select(t, F.coalesce(F.sum("__n").over(later), F.lit(0)).cast("bigint").alias("missed_batches"))
+        .where(F.col("missed_batches") >= min_missed)
+    )
+    return current.select(*spec.key, t).join(missed, on=spec.time).select(*spec.key, t, "missed_batches")
 
 
 def size_anomalies(accepted: DataFrame, min_steps: int = 10, threshold: float = 3.0, spec: Spec = TABLE_STATS) -> DataFrame:

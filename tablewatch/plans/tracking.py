@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 from ..functions.clock import ntz_literal
 from ..operators.history import HistoryUpdate, current_rows, evolve, sequence_readings
 from ..operators.incremental import batch_index, dedupe_readings, mark_value, upsert
-from ..operators.staging import complete_keys, filter_monitored, stage
+from ..operators.staging import complete_keys, stage
 from ..spec import TABLE_STATS, Spec, flatten_allow_list
 
 # Largest batch index that is broadcast to the join with the staged rows. The
 # index has one small row per batch, so this bounds the broadcast at a few MB.
 BROADCAST_BATCH_LIMIT = 200_000
 
+# Most pending batches that are named in a filter; more are joined instead.
+INLINE_BATCH_LIMIT = 10_000
+
 AllowList = Mapping[str, Iterable[str]] | Iterable[str] | DataFrame
 
 
@@ -97,6 +100,19 @@ def _small_index(index: DataFrame) -> DataFrame:
     return F.broadcast(index.sparkSession.createDataFrame(rows, index.schema))
 
 
+def _pending_rows(feed: DataFrame, mark: dt.datetime, spec: Spec) -> DataFrame:
+    """All rows of the batches that hold a row after the mark.
+
+    Both scans filter on stored columns: the first on the time, the second on the
+    batch, which also prunes the partitions of a feed store.
+    """
+    pending = feed.where(F.col(spec.source_time) > ntz_literal(mark)).select(spec.batch).distinct()
+    ids = [r[0] for r in pending.limit(INLINE_BATCH_LIMIT + 1).collect()]
+    if len(ids) > INLINE_BATCH_LIMIT:
+        return feed.join(pending, on=spec.batch, how="left_semi")
+    return feed.where(F.col(spec.batch).isin(ids))
+
+
 def accepted_readings(
     feed: DataFrame,
     allow_list: AllowList,
@@ -108,8 +124,11 @@ def accepted_readings(
 
     ``mark`` is the stored high-water mark (``None`` for first load). With
     ``first_pending_only`` only the earliest pending batch is taken, gated by
-    the mark alone: one refresh cycle.
+    the mark alone: one refresh cycle. Batches without a row after the mark can
+    add nothing and are not read.
     """
+    if mark is not None:
+        feed = _pending_rows(feed, mark, spec)
     pred = staged_filter(allow_list, spec)
     staged = stage_feed(feed, allow_list, spec)
     index = _small_index(batch_index(feed, spec, pred, mark, staged=staged if pred is None else None))
@@ -211,8 +230,3 @@ def refresh_live(
         staged = staged.limit(0)
     accepted = dedupe_readings(staged, spec)
     return apply_readings(state, accepted, spec)
-
-
-def monitored_feed(feed: DataFrame, allow_list: AllowList, spec: Spec = TABLE_STATS) -> DataFrame:
-    """Raw feed rows of monitored schemas only."""
-    return filter_monitored(feed, allow_list, spec.filter_column)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,9 @@ from ..spec import FEED_SCHEMA
 
 MIB = 1024 * 1024
 
+# Rows of one file that a task puts in order; the next rows of the file are another block.
+BLOCK_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class TableLayout:
@@ -33,6 +36,13 @@ def _string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.VarcharType, T.CharType))]
 
 
+def _in_utc(instant: Column) -> Column:
+    """The wall-clock time of an instant in UTC, whatever the session's time zone."""
+    seconds = F.unix_micros(instant).cast(T.DecimalType(18, 0)) / F.lit(1_000_000).cast(T.DecimalType(7, 0))
+    since = F.make_dt_interval(secs=seconds.cast(T.DecimalType(18, 6)))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+
+
 def measure_table(
     df: DataFrame,
     name: str,
@@ -65,7 +75,7 @@ def measure_table(
     out = base.join(size.select(tag, "*"), "__t")
 
     if layout.dist_key:
-        buckets = meta.groupBy(layout.dist_key).agg(F.count(F.lit(1)).alias("__n"))
+        buckets = meta.where(F.col(layout.dist_key).isNotNull()).groupBy(layout.dist_key).agg(F.count(F.lit(1)).alias("__n"))
         ratio = (F.max("__n").cast(T.DecimalType(38, 0)) / F.min("__n").cast(T.DecimalType(38, 0)))
         skew = buckets.agg(F.round(ratio, 2).cast(T.DecimalType(19, 2)).alias("skew_rows"))
     else:
@@ -73,20 +83,25 @@ def measure_table(
     out = out.join(skew.select(tag, "*"), "__t")
 
     if layout.sort_key:
-        w = Window.partitionBy("__file").orderBy("__row_index")
-        prev = F.lag(F.col(layout.sort_key)).over(w)
-        ordered = meta.select(layout.sort_key, "__file", "__row_index").withColumn("__prev", prev)
-        broken = F.count(F.when(F.col(layout.sort_key) < F.col("__prev"), F.lit(1)))
+        key, at = F.col(layout.sort_key), F.col("__row_index")
+        rows = meta.select(key, "__file", at, F.floor(at / BLOCK_ROWS).alias("__block"))
+        inside = F.lag(key).over(Window.partitionBy("__file", "__block").orderBy(at))
+        ends = rows.groupBy("__file", "__block").agg(F.min_by(key, at).alias("__first"), F.max_by(key, at).alias("__last"))
+        before = F.lag("__last").over(Window.partitionBy("__file").orderBy("__block"))
+        ordered = rows.select(key, inside.alias("__prev"), F.lit(1).alias("__n")).unionByName(
+            ends.select(F.col("__first").alias(layout.sort_key), before.alias("__prev"), F.lit(0).alias("__n"))
+        )
+        broken = F.count(F.when(key < F.col("__prev"), F.lit(1)))
         pct = F.when(
-            F.count(F.lit(1)) > 0,
-            F.round(broken.cast(T.DecimalType(38, 6)) * 100 / F.count(F.lit(1)), 2),
+            F.sum("__n") > 0,
+            F.round(broken.cast(T.DecimalType(38, 6)) * 100 / F.sum("__n"), 2),
         ).cast(T.DecimalType(5, 2))
         unsorted = ordered.agg(pct.alias("unsorted"))
     else:
         unsorted = df.sparkSession.createDataFrame([(None,)], "unsorted decimal(5,2)")
     out = out.join(unsorted.select(tag, "*"), "__t")
 
-    created = F.col("__created").cast("timestamp_ntz") if created_from_files else F.lit(None)
+    created = _in_utc(F.col("__created")) if created_from_files else F.lit(None)
     cols = {
         "database": F.lit(database),
         "schema": F.lit(schema),

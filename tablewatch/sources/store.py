@@ -33,6 +33,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("attempt", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("trigger", T.LongType()),
+        T.StructField("stream", T.StringType()),
     ]
 )
 
@@ -57,7 +58,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 class CommitLog:
-    """Commit records of a store: one tiny Parquet directory per committed version."""
+    """Commit records of a store: one tiny Parquet directory per attempt that was committed.
+
+    A stop while a record is written leaves a directory without a finished file;
+    readers skip it, and the rerun writes a record of its own.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -89,15 +94,15 @@ class CommitLog:
             return rows
         return [r[0] for r in got]
 
-    def last_trigger(self) -> int | None:
+    def last_trigger(self, stream: str) -> int | None:
         log = self.entries()
         if log is None:
             return None
-        return log.agg(F.max("trigger")).first()[0]
+        return log.where(F.col("stream") == stream).agg(F.max("trigger")).first()[0]
 
-    def commit(self, version: int, attempt: str, trigger: int | None = None) -> None:
-        row = self.spark.createDataFrame([(version, attempt, utc_now(), trigger)], _LOG_SCHEMA)
-        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/v={version}")
+    def commit(self, version: int, attempt: str, trigger: int | None = None, stream: str | None = None) -> None:
+        row = self.spark.createDataFrame([(version, attempt, utc_now(), trigger, stream)], _LOG_SCHEMA)
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/v={version}-{attempt}")
         self._latest = (version, attempt)
 
 
@@ -182,14 +187,17 @@ class StateStore:
             return None
         return TrackedState(snap.current, snap.history)
 
-    def last_trigger(self) -> int | None:
-        """The id of the last stream trigger published by this store, if any."""
-        return self.log.last_trigger()
+    def last_trigger(self, stream: str) -> int | None:
+        """The id of the last trigger of a stream that this store published, if any."""
+        return self.log.last_trigger(stream)
 
-    def commit(self, result, fail_before_commit: bool = False, trigger: int | None = None) -> int | None:
+    def commit(
+        self, result, fail_before_commit: bool = False, trigger: int | None = None, stream: str | None = None
+    ) -> int:
         """Write a cycle's current table and history, then publish them with one record.
 
-        A cycle that accepted nothing is a no-op and returns the current version.
+        A cycle that accepted nothing is a no-op and returns the current version;
+        in a new store it publishes the state it started from, or empty tables.
         The first commit of a store also adopts the closed versions of the state
         the cycle started from, so a store can take over state kept elsewhere.
         The sequenced readings are persisted once so that the writes do not each
@@ -199,7 +207,7 @@ class StateStore:
         changed = None
         try:
             previous = self.version()
-            if seq.isEmpty() and (previous is not None or result.state is None):
+            if previous is not None and seq.isEmpty():
                 return previous
             cycle = result.rebuild(seq)
             attempt = uuid.uuid4().hex
@@ -219,7 +227,7 @@ class StateStore:
             if fail_before_commit:
                 raise RuntimeError("stopped before the commit record")
             version = (previous or 0) + 1
-            self.log.commit(version, attempt, trigger)
+            self.log.commit(version, attempt, trigger, stream)
             return version
         finally:
             if changed is not None:
@@ -244,17 +252,19 @@ class FeedStore:
         latest = self.log.latest()
         return None if latest is None else f"{self.root}/data/generation={latest[1]}"
 
-    def _new_generation(self) -> str:
-        gen = uuid.uuid4().hex
-        self.log.commit((self.log.latest() or (0, ""))[0] + 1, gen)
-        return f"{self.root}/data/generation={gen}"
-
     def append_batch(self, df: DataFrame, recreate: bool = False) -> str:
-        """Append one batch; create the store if absent, or start it anew with ``recreate``."""
+        """Append one batch; create the store if absent, or start it anew with ``recreate``.
+
+        A new generation is published once its first batch is written, so a
+        failure leaves the old one readable.
+        """
         path = self.generation_path()
-        if path is None or recreate:
-            path = self._new_generation()
+        generation = uuid.uuid4().hex if path is None or recreate else None
+        if generation:
+            path = f"{self.root}/data/generation={generation}"
         df.select(*FEED_SCHEMA.fieldNames()).write.mode("append").partitionBy(self.batch).parquet(path)
+        if generation:
+            self.log.commit((self.log.latest() or (0, ""))[0] + 1, generation)
         return path
 
     def read(self) -> DataFrame:
@@ -281,7 +291,8 @@ def replace_table(
     A given schema is trimmed and used as is (no prefix); without one the
     session's current schema is used. Each refresh writes a new folder and
     points the table at it, so readers never see a half-written table and a
-    second refresh leaves one copy of the rows, not two.
+    second refresh leaves one copy of the rows, not two. A refresh with other
+    columns replaces the table's definition too.
     """
     target_schema = schema.strip() if schema is not None and schema.strip() else spark.catalog.currentDatabase()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target_schema}`")
@@ -289,7 +300,12 @@ def replace_table(
     location = f"{base}/{target_schema}.db/{name}/refresh={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
     qualified = f"`{target_schema}`.`{name}`"
-    if spark.catalog.tableExists(f"{target_schema}.{name}"):
+    exists = spark.catalog.tableExists(f"{target_schema}.{name}")
+    shape = lambda table: [(f.name, f.dataType) for f in table.schema.fields]
+    if exists and shape(spark.table(qualified)) != shape(df):
+        spark.sql(f"DROP TABLE {qualified}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:
@@ -312,16 +328,3 @@ def read_state(spark: SparkSession, root: str, name: str, spec: Spec = TABLE_STA
     if name == "history":
         return snap.history
     raise ValueError(f"unknown pipeline table: {name}")
-
-
-def read_table_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """Read Parquet at ``path`` with ``schema``, or ``None`` when nothing is stored there."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return None
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def now_utc() -> dt.datetime:
-    return utc_now()

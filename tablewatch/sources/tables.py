@@ -6,13 +6,12 @@ file whose column has another type fails instead of being cast silently.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..spec import ALLOW_LIST_SCHEMA, CATALOG_SCHEMA, FEED_SCHEMA, LIVE_SCHEMA, STAGED_SCHEMA
+from ..spec import CATALOG_SCHEMA, FEED_SCHEMA, LIVE_SCHEMA
 
 # Largest allow-list that is inlined as an IN filter; a larger one stays a table
 # and is applied with a semi join.
@@ -30,8 +29,13 @@ def _check_types(df: DataFrame, schema: T.StructType, what: str) -> None:
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``, failing on a stored type mismatch."""
-    stored = spark.read.parquet(path)
+    """Read Parquet at ``path`` with ``schema``, failing if any stored file has another type."""
+    try:
+        stored = spark.read.option("mergeSchema", True).parquet(path)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error.java_exception):
+            raise
+        raise TypeError(f"{what}: files at {path} differ in a column's type") from error
     _check_types(stored, schema, what)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
@@ -46,24 +50,25 @@ def scan_live_stats(
     url: str,
     table: str,
     properties: dict[str, str] | None = None,
+    predicates: list[str] | None = None,
 ) -> DataFrame:
     """The warehouse's live statistics view, read through a JDBC connection.
 
     Only the 22 statistics columns are selected (the view has no batch columns),
-    and each is cast to its declared type.
+    and each is cast to its declared type; a missing one is an error. Times are
+    read without a zone. ``predicates`` split the view into parts that are read
+    side by side, one connection each.
     """
-    df = spark.read.jdbc(url, table, properties=properties or {})
-    lower = {c.lower(): c for c in df.columns}
-    cols = []
-    for field in LIVE_SCHEMA.fields:
-        src = lower.get(field.name.lower())
-        cols.append((F.col(f"`{src}`") if src else F.lit(None)).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def read_live_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """A stored copy of the live statistics view with its declared 22 columns."""
-    return read_declared(spark, path, LIVE_SCHEMA, "live statistics")
+    properties = {"preferTimestampNTZ": "true", **(properties or {})}
+    if predicates:
+        df = spark.read.jdbc(url, table, predicates=predicates, properties=properties)
+    else:
+        df = spark.read.jdbc(url, table, properties=properties)
+    stored = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in LIVE_SCHEMA.fields if f.name.lower() not in stored]
+    if missing:
+        raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
+    return df.select(*(F.col(f"`{stored[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in LIVE_SCHEMA.fields))
 
 
 def load_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -87,10 +92,6 @@ def drop_incomplete(catalog: DataFrame) -> DataFrame:
     return catalog.where(cond)
 
 
-def load_allow_list_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_declared(spark, path, ALLOW_LIST_SCHEMA, "allow-list")
-
-
 def allow_list_names(allow_list: DataFrame, limit: int = MAX_INLINE_ALLOW_LIST) -> list[str] | DataFrame:
     """The monitored schema names as a list when the table is small, else the table.
 
@@ -103,22 +104,3 @@ def allow_list_names(allow_list: DataFrame, limit: int = MAX_INLINE_ALLOW_LIST)
     if len(rows) > limit:
         return allow_list
     return sorted(r[0] for r in rows)
-
-
-def allow_list_groups(allow_list: DataFrame, limit: int = MAX_INLINE_ALLOW_LIST) -> dict[str, list[str]]:
-    rows = allow_list.select("group_name", "schema_name").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("allow-list too large to hold as groups")
-    out: dict[str, list[str]] = {}
-    for g, s in sorted(rows, key=lambda r: (str(r[0]), str(r[1]))):
-        out.setdefault(g, []).append(s)
-    return out
-
-
-def read_staged_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored current (staged-shape) table with its declared 19 columns."""
-    return read_declared(spark, path, STAGED_SCHEMA, "current table")
-
-
-def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    return df.select(*list(names))

@@ -208,28 +208,6 @@ STAGED_COLUMNS = TABLE_STATS.staged_columns
 HISTORY_SCHEMA = TABLE_STATS.history_schema
 HISTORY_COLUMNS = TABLE_STATS.history_columns
 
-# Default allow-list of monitored schemas: four groups, each the seven
-# domains with the group's prefix (external "ext_", production none,
-# sources "src_", staging "stg_").
-DEFAULT_DOMAINS: tuple[str, ...] = (
-    "logistics",
-    "marketing",
-    "notifications",
-    "orders",
-    "products",
-    "stores",
-    "users",
-)
-DEFAULT_GROUP_PREFIXES: Mapping[str, str] = {
-    "external": "ext_",
-    "production": "",
-    "sources": "src_",
-    "staging": "stg_",
-}
-DEFAULT_ALLOW_LIST: Mapping[str, tuple[str, ...]] = {
-    group: tuple(prefix + d for d in DEFAULT_DOMAINS) for group, prefix in DEFAULT_GROUP_PREFIXES.items()
-}
-
 
 def flatten_allow_list(groups: Mapping[str, Iterable[str]] | Iterable[str]) -> list[str]:
     """Flatten a group → schemas mapping (or a plain list) into one list of names."""

@@ -4,8 +4,9 @@ The feed is read with Structured Streaming's file source, whose checkpoint
 records which files were processed. Every trigger hands its new rows to
 :func:`~tablewatch.plans.tracking.replay` through ``foreachBatch`` and the
 result is published to a :class:`~tablewatch.sources.store.StateStore` with
-one commit per trigger. The commit record carries the trigger's id, so a
-trigger retried after a failure is skipped once its commit exists; and since
+one commit per trigger. The commit record carries the ids of the stream and the
+trigger, so a trigger retried after a failure is skipped once its commit exists.
+A new checkpoint starts a new stream, whose triggers count anew; and since
 the high-water mark moved past the replayed rows, reapplying them would be a
 no-op anyway.
 
@@ -49,12 +50,14 @@ def replay_stream(
     """
 
     def apply(rows: DataFrame, trigger_id: int) -> None:
-        if store.last_trigger() is not None and trigger_id <= store.last_trigger():
+        stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last = store.last_trigger(stream)
+        if last is not None and trigger_id <= last:
             return
         cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             result = replay(store.state(), cached, allow_list, spec)
-            store.commit(result, trigger=trigger_id)
+            store.commit(result, trigger=trigger_id, stream=stream)
         finally:
             cached.unpersist()
 
