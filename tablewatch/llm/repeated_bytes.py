@@ -29,7 +29,7 @@ from tablewatch.llm.buffers import flat_bytes, ragged_positions
 
 LENGTH = 400
 GRAM = 16
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 SHARD_BYTES = 1 << 20
 #: Names with more different regions than this are spread over the shards.
 SPREAD = 400

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tablewatch.llm.buffers import flat_bytes, row_blocks
 from tablewatch.llm.components import connected
-from tablewatch.llm.shingles import BLOCK, mix, shingle_sets
+from tablewatch.llm.shingles import mix, shingle_sets
 
 PERCENT = 80
 
@@ -37,6 +37,8 @@ PERCENT = 80
 #: Larger sets hold enough shingles below a smaller hash: 7 standard deviations more than their prefix needs.
 CLASSES = ((0, 100, 1.0), (100, 400, 0.6), (400, 1 << 40, 0.4))
 
+#: Bytes of text whose shared shingles are sent once.
+TEXT_BLOCK = 1 << 22
 #: Numbers of 64 bits that outline a set: a bit is on if any shingle falls on it.
 OUTLINE = 16
 #: Central groups on each list.
@@ -67,7 +69,7 @@ def _ask(ranges: int, percent: int):
         data, offsets = flat_bytes(batch.column(1))
         keys = batch.column(0).to_numpy()
         sets = shingle_sets(data, offsets)
-        for low, high in row_blocks(offsets, BLOCK):
+        for low, high in row_blocks(offsets, TEXT_BLOCK):
             block = xxhash.xxh3_64_intdigest(data[offsets[low] : offsets[high]], low) >> 1
             entries, found = [], []
             for key in keys[low:high].tolist():
