@@ -299,11 +299,13 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     }
     texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("bytes"), *(v.alias(k) for k, v in keys.items()))
     texts = texts.where(F.length("bytes") >= length)
-    regions = (
+    found = (
         texts.select("text_a", "text_b", "bytes")
         .mapInArrow(_find_regions(length), "text_a long, text_b long, start long, windows int, name long, print long")
         .checkpoint()
     )
+    shared = found.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    regions = found.join(shared, "name").select("text_a", "text_b", "start", "windows", "name", "print").checkpoint()
     alike = regions.groupBy("name", "print", "windows").agg(
         F.count("*").alias("copies"), F.min("text_a").alias("text_a"), F.min_by("start", "text_a").alias("start")
     )
@@ -316,15 +318,16 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ranges = max(1, -(-(size[1] or 0) // SHARD_BYTES))
     spread = F.col("kinds") > SPREAD
     content = (
-        texts.select("text_a", "bytes")
+        texts.groupBy("text_a")
+        .agg(F.first("bytes").alias("bytes"))
         .join(asked, "text_a")
         .select(
-            "name", "print", "kinds", F.expr(f"substring(bytes, int(start) + 1, windows + {length - 1})").alias("content")
+            "name",
+            "print",
+            F.expr(f"substring(bytes, int(start) + 1, windows + {length - 1})").alias("content"),
+            spread.alias("spread"),
+            F.pmod(F.when(spread, F.xxhash64("name", "print")).otherwise(F.xxhash64("name")), F.lit(shards)).alias("shard"),
         )
-        .groupBy("name", "print", "kinds")
-        .agg(F.first("content").alias("content"))
-        .withColumn("spread", spread)
-        .withColumn("shard", F.pmod(F.when(spread, F.xxhash64("name", "print")).otherwise(F.xxhash64("name")), F.lit(shards)))
     )
     solved = content.groupBy("shard").applyInArrow(_solve_shard(length, ranges), _shard_schema()).checkpoint()
     merged = solved.where("range is not null").select("range", "prints", "places").groupBy("range")
