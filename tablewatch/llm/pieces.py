@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 SPACE = "▁"
 WORD_CACHE = 1_500_000
+#: Last characters of the window by which the pieces that may end there are looked up.
+TAIL = 4
 
 
 class PieceVocabulary:
@@ -43,9 +45,11 @@ class PieceVocabulary:
         for byte, i in self.bytes.items():
             self.written[i] = bytes([byte])
         self.cuts_at_space = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self._reach: dict[str, int] = {}
+        self._longer: dict[str, set[int]] = {}
         for piece in self.ids:
-            self._reach[piece[-3:]] = max(self._reach.get(piece[-3:], 0), len(piece))
+            if len(piece) > TAIL:
+                self._longer.setdefault(piece[-TAIL:], set()).add(len(piece))
+        self._endings: dict[str, list[tuple[int, str | None]]] = {}
         self._apart: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
 
@@ -66,22 +70,34 @@ class PieceVocabulary:
             self._apart[pair] = self._merged(left + right) == [left, right]
         return self._apart[pair]
 
+    def _ending(self, tail: str) -> list[tuple[int, str | None]]:
+        """Lengths of the pieces that may end in these last characters, longest first, with those that lie within them."""
+        if len(self._endings) >= WORD_CACHE:
+            self._endings.clear()
+        found = [(n, None) for n in sorted(self._longer.get(tail, ()), reverse=True)]
+        found += [(n, tail[-n:]) for n in range(len(tail), 0, -1) if n == 1 or tail[-n:] in self.ids]
+        self._endings[tail] = found
+        return found
+
     def stream(self, text: Iterable[str]) -> Iterator[str]:
         """The pieces of a text that comes character by character; unknown characters come as themselves."""
-        known, longest, reach, apart = self.ids, self.longest, self._reach, self._apart
+        known, longest, endings, apart = self.ids, self.longest, self._endings, self._apart
         window, last, back, end = "", [""], [0], 0
         for character in text:
             window += character
             end += 1
-            for start in range(max(0, end - reach.get(window[-3:], 2)), end):
-                piece = window[start:]
-                if piece in known or start == end - 1:
-                    before = last[start]
-                    fits = not before or apart.get((before, piece))
-                    if fits or (fits is None and self._neighbours(before, piece)):
-                        last.append(piece)
-                        back.append(start)
-                        break
+            tail = window[-TAIL:]
+            for length, piece in endings.get(tail) or self._ending(tail):
+                if piece is None:
+                    piece = window[-length:]
+                    if length > end or piece not in known:
+                        continue
+                before = last[end - length]
+                fits = not before or apart.get((before, piece))
+                if fits or (fits is None and self._neighbours(before, piece)):
+                    last.append(piece)
+                    back.append(end - length)
+                    break
             if end > 8 * longest:
                 ways = set(range(end - longest + 1, end + 1))
                 while len(ways) > 1:
