@@ -224,3 +224,30 @@ def apply_scd2(
     an empty or absent history opens a version for every source row.
     """
     return evolve(history, sequence_readings(source, spec), spec, as_of).history()
+
+
+def dropped_keys(tracked: DataFrame, live: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
+    """Keys of ``tracked`` that ``live`` no longer lists although it covers their database.
+
+    ``live`` has the key columns as staged. A key with a NULL part is never dropped.
+    """
+    listed = live.select(*spec.key).distinct()
+    covered = listed.select(spec.key[0]).distinct()
+    keys = tracked.select(*spec.key).distinct().where(" and ".join(f"{k} is not null" for k in spec.key))
+    return keys.join(covered, spec.key[0], "left_semi").join(listed, list(spec.key), "left_anti")
+
+
+def retire(
+    current: DataFrame, history: DataFrame, live: DataFrame, retired_at: dt.datetime, spec: Spec = TABLE_STATS
+) -> tuple[DataFrame, DataFrame]:
+    """End the tracking of dropped tables: the current table without them, and the history with their versions closed.
+
+    Open versions that start before ``retired_at`` close then; everything else
+    stays, repeated rows included. Retiring twice changes nothing.
+    """
+    at = ntz_literal(retired_at)
+    gone = dropped_keys(history.select(*spec.key).unionByName(current.select(*spec.key)), live, spec)
+    marked = history.join(gone.withColumn("__gone", F.lit(True)), list(spec.key), "left")
+    closes = F.col("__gone") & F.col(spec.valid_to).isNull() & (F.col(spec.valid_from) < at)
+    closed = marked.withColumn(spec.valid_to, F.when(closes, at).otherwise(F.col(spec.valid_to)))
+    return current.join(gone, list(spec.key), "left_anti"), closed.select(*spec.history_columns)

@@ -97,7 +97,8 @@ def batch_index(
     is greater: a row is accepted only when strictly after its batch's gate. A
     rejected row never raises the mark, and including it in the running maximum
     cannot change the result, so the gate equals a batch-by-batch loop.
-    ``pending`` marks batches with some row after the stored mark. The staged
+    ``pending`` marks batches with a staged row after the stored mark, so one with
+    only unmonitored, nameless or late rows never holds up later ones. The staged
     maximum comes from ``staged_filter`` on the raw rows (one scan), or from the
     ``staged`` rows when the allow-list is itself a table.
 
@@ -108,20 +109,18 @@ def batch_index(
     if staged is None:
         staged_t = F.when(staged_filter, t) if staged_filter is not None else t
         aggs.append(F.max(staged_t).alias("__staged_max"))
-    if mark is not None:
-        aggs.append(F.max(F.when(t > ntz_literal(mark), F.lit(True)).otherwise(F.lit(False))).alias("pending"))
-    else:
-        aggs.append(F.lit(True).alias("pending"))
     idx = feed.groupBy(F.col(spec.batch)).agg(*aggs)
     if staged is not None:
         smax = staged.groupBy(F.col(spec.batch)).agg(F.max(spec.time).alias("__staged_max"))
         idx = idx.join(smax, on=spec.batch, how="left")
     w = Window.orderBy(F.col("first_created_at").asc_nulls_last(), F.col(spec.batch).asc())
     idx = idx.withColumn("seq", F.row_number().over(w))
+    staged_max = F.col("__staged_max")
+    pending = staged_max.isNotNull() if mark is None else F.coalesce(staged_max > ntz_literal(mark), F.lit(False))
     gate = F.max("__staged_max").over(w.rowsBetween(Window.unboundedPreceding, -1))
     if mark is not None:
         gate = F.greatest(gate, ntz_literal(mark))
-    return idx.withColumn("gate", gate).drop("__staged_max")
+    return idx.withColumn("gate", gate).withColumn("pending", pending).drop("__staged_max")
 
 
 def list_batches(feed: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:

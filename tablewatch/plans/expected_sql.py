@@ -320,8 +320,9 @@ FROM versions
 
 _FIRST_PENDING_ACCEPTED = f"""
 pending AS (
-  SELECT mock_id, min(mock_created_at) AS first_created_at FROM stat_feed GROUP BY mock_id
-  HAVING ({_MARK}) IS NULL OR max(mock_created_at) > ({_MARK})
+  SELECT mock_id, min(mock_created_at) AS first_created_at FROM stat_feed
+  WHERE mock_id IN (SELECT mock_id FROM good WHERE ({_MARK}) IS NULL OR last_analyzed_at > ({_MARK}))
+  GROUP BY mock_id
 ),
 chosen AS (SELECT mock_id FROM pending ORDER BY first_created_at NULLS LAST, mock_id LIMIT 1),
 accepted AS (
@@ -805,3 +806,81 @@ WITH p AS (
   FROM stat_feed WHERE mock_created_at IS NOT NULL GROUP BY ALL)
 SELECT day, "schema", CAST(sum(n) AS BIGINT) AS rows, count(*) AS tables FROM p GROUP BY day, "schema"
 """
+
+# Versions opened per schema and ISO week.
+SCHEMA_CHURN_BY_WEEK_SQL = f"""
+{_REPLAY},
+{_PAIRS}
+SELECT schema_name, CAST(date_trunc('week', valid_from) AS DATE) AS week_start, count(*) AS versions,
+  count(*) FILTER (WHERE NOT has_prev) AS first_versions,
+  count(DISTINCT (database_name, table_name)) AS tables
+FROM pairs GROUP BY ALL
+"""
+
+# Drops of the unsorted share by 20 points or more between versions of one table id.
+STALE_THEN_VACUUMED_SQL = f"""
+{_REPLAY},
+{_PAIRS}
+SELECT database_name, schema_name, table_name, valid_from AS vacuumed_at,
+  prev_table_unsorted_percent AS unsorted_before, table_unsorted_percent AS unsorted_after,
+  prev_table_size_mb AS size_before_mb, table_size_mb AS size_after_mb
+FROM pairs
+WHERE has_prev AND table_id IS NOT DISTINCT FROM prev_table_id
+  AND prev_table_unsorted_percent - table_unsorted_percent >= 20
+"""
+
+# Size changes per schema, day and cause.
+SIZE_CHANGE_CAUSES_SQL = f"""
+{_REPLAY},
+{_PAIRS},
+changes AS (
+  SELECT schema_name, CAST(valid_from AS DATE) AS day, has_prev, table_id IS DISTINCT FROM prev_table_id AS other_id,
+    coalesce(table_size_mb, 0) - coalesce(prev_table_size_mb, 0) AS change
+  FROM pairs
+),
+causes AS (
+  SELECT *, CASE WHEN NOT has_prev THEN 'new' WHEN other_id THEN 'recreated'
+    WHEN change > 0 THEN 'grown' WHEN change < 0 THEN 'shrunk' END AS cause
+  FROM changes
+)
+SELECT schema_name, day, cause, count(*) AS versions, CAST(sum(change) AS BIGINT) AS change_mb
+FROM causes WHERE cause IS NOT NULL GROUP BY schema_name, day, cause
+"""
+
+# Runs of consecutive accepted readings that raise the same alert.
+ALERT_EPISODES_SQL = f"""
+{_REPLAY},
+raised AS (
+  SELECT *, lead(last_analyzed_at) OVER k AS next_at, row_number() OVER k AS n
+  FROM accepted
+  WINDOW k AS (PARTITION BY database_name, schema_name, table_name ORDER BY last_analyzed_at)
+),
+alerts AS (
+  SELECT *, 'unsorted' AS alert FROM raised WHERE table_unsorted_percent >= 20 AND table_size_mb >= 100
+  UNION ALL SELECT *, 'skew' FROM raised WHERE table_skew_rows > 4
+  UNION ALL SELECT *, 'stale_stats' FROM raised WHERE table_statistics_freshness > 10
+),
+runs AS (
+  SELECT *, n - row_number() OVER (
+    PARTITION BY database_name, schema_name, table_name, alert ORDER BY last_analyzed_at) AS run
+  FROM alerts
+)
+SELECT database_name, schema_name, table_name, alert, min(last_analyzed_at) AS started_at,
+  max(last_analyzed_at) AS last_raised_at,
+  CASE WHEN bool_or(next_at IS NULL) THEN NULL ELSE max(next_at) END AS ended_at, count(*) AS readings
+FROM runs GROUP BY database_name, schema_name, table_name, alert, run
+"""
+
+# The stored history after closing the versions of tables that the live view no longer lists.
+RETIRED_HISTORY_SQL = f"""
+WITH live AS (
+  SELECT substring("database", 1, 255) AS d, substring("schema", 1, 255) AS s, substring("table", 1, 255) AS t
+  FROM live_stats
+)
+SELECT {HISTORY_PAYLOAD_SQL}, scd_id, updated_at, valid_from,
+  CASE WHEN valid_to IS NULL AND valid_from < TIMESTAMP '2026-10-01' AND schema_name IS NOT NULL AND table_name IS NOT NULL
+    AND EXISTS (SELECT 1 FROM live WHERE d = database_name)
+    AND NOT EXISTS (SELECT 1 FROM live WHERE d = database_name AND s = schema_name AND t = table_name)
+    THEN TIMESTAMP '2026-10-01' ELSE valid_to END AS valid_to
+FROM state_history
+"""

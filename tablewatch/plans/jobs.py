@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.history import apply_scd2, detect_changes, project_history
+from ..operators.history import apply_scd2, detect_changes, project_history, retire
 from ..operators.incremental import (
     dedupe_readings,
     filter_after_mark,
@@ -155,6 +155,18 @@ def live_refresh_history(spark: SparkSession, folder: str, run_time: dt.datetime
     return _live_into_store(spark, Dataset(spark, folder), run_time).read().history
 
 
+RETIRED_AT = dt.datetime(2026, 10, 1)
+
+
+def retire_dropped_tables(spark: SparkSession, folder: str, retired_at: dt.datetime = RETIRED_AT) -> DataFrame:
+    """Stop tracking tables that the live view no longer lists, publish both tables, return the history."""
+    ds = Dataset(spark, folder)
+    current, history = retire(ds.state_current(), ds.state_history(), normalize(ds.live(), ds.spec), retired_at, ds.spec)
+    store = StateStore(spark, fresh_dir(spark, "state"), ds.spec)
+    _seed_store(store, TrackedState(current, history))
+    return store.read().history
+
+
 # Single operators over the folder's tables.
 
 

@@ -27,6 +27,7 @@ CHANGED_FROM = dt.datetime(2026, 9, 5)
 CHANGED_TO = dt.datetime(2026, 9, 15)
 MIN_MISSED_BATCHES = 3
 HEAVY_SHARE = 0.01
+MIN_UNSORTED_DROP = 20.0
 
 
 def _replayed(spark: SparkSession, folder: str):
@@ -188,6 +189,27 @@ def dropped_tables(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dropped_tables(r.current, ds.feed(), MIN_MISSED_BATCHES)
 
 
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    ds = Dataset(spark, folder)
+    accepted = accepted_readings(ds.feed(), ds.allow_list, ds.spec)
+    return reports.alert_episodes(accepted, MIN_UNSORTED_PERCENT, MIN_VACUUM_SIZE_MB, MAX_SKEW, MAX_STALE)
+
+
+def stale_then_vacuumed(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _replayed(spark, folder)
+    return reports.stale_then_vacuumed(r.history, MIN_UNSORTED_DROP)
+
+
+def size_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _replayed(spark, folder)
+    return reports.size_change_causes(r.history)
+
+
+def schema_churn_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _replayed(spark, folder)
+    return reports.schema_churn_by_week(r.history)
+
+
 def size_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     ds = Dataset(spark, folder)
     return reports.size_anomalies(accepted_readings(ds.feed(), ds.allow_list, ds.spec))

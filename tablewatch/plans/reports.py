@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,15 +72,25 @@ def group_size_rollup(current: DataFrame, allow_list: DataFrame) -> DataFrame:
     )
 
 
+def _needs_vacuum(min_unsorted: float, min_size_mb: int) -> Column:
+    share = F.lit(min_unsorted).cast(T.DecimalType(5, 2))
+    return (F.col("table_unsorted_percent") >= share) & (F.col("table_size_mb") >= F.lit(min_size_mb))
+
+
+def _is_skewed(max_skew: float) -> Column:
+    return F.col("table_skew_rows") > F.lit(max_skew).cast(T.DecimalType(19, 2))
+
+
+def _has_stale_statistics(max_stale: float) -> Column:
+    return F.col("table_statistics_freshness") > F.lit(max_stale).cast(T.DecimalType(5, 2))
+
+
 def vacuum_candidates(current: DataFrame, min_unsorted: float = 20.0, min_size_mb: int = 100) -> DataFrame:
     """Tables whose unsorted share and size make a sort vacuum worthwhile."""
     unsorted_mb = (
         F.col("table_size_mb").cast(T.DecimalType(20, 0)) * F.col("table_unsorted_percent") / F.lit(100)
     ).cast(T.DecimalType(38, 4))
-    return current.where(
-        (F.col("table_unsorted_percent") >= F.lit(min_unsorted).cast(T.DecimalType(5, 2)))
-        & (F.col("table_size_mb") >= F.lit(min_size_mb))
-    ).select(
+    return current.where(_needs_vacuum(min_unsorted, min_size_mb)).select(
         "database_name",
         "schema_name",
         "table_name",
@@ -92,14 +102,14 @@ def vacuum_candidates(current: DataFrame, min_unsorted: float = 20.0, min_size_m
 
 def skew_alert(current: DataFrame, max_skew: float = 4.0) -> DataFrame:
     """Tables whose rows are unevenly spread across slices (skew above ``max_skew``)."""
-    return current.where(F.col("table_skew_rows") > F.lit(max_skew).cast(T.DecimalType(19, 2))).select(
+    return current.where(_is_skewed(max_skew)).select(
         "database_name", "schema_name", "table_name", "table_dist_style", "table_skew_rows", "table_size_mb"
     )
 
 
 def stale_stats_alert(current: DataFrame, max_stale: float = 10.0) -> DataFrame:
     """Tables whose planner statistics staleness is above ``max_stale`` (higher is worse)."""
-    return current.where(F.col("table_statistics_freshness") > F.lit(max_stale).cast(T.DecimalType(5, 2))).select(
+    return current.where(_has_stale_statistics(max_stale)).select(
         "database_name", "schema_name", "table_name", "table_statistics_freshness", "last_analyzed_at"
     )
 
@@ -396,3 +406,92 @@ def risk_events_with_table_state(
     return ev.join(h, on=cond, how="left").select(
         *spec.key, "risk_type", "risk_number", "risk_at", "table_id", "table_size_mb", "valid_from"
     )
+
+
+def alert_episodes(
+    accepted: DataFrame,
+    min_unsorted: float = 20.0,
+    min_size_mb: int = 100,
+    max_skew: float = 4.0,
+    max_stale: float = 10.0,
+    spec: Spec = TABLE_STATS,
+) -> DataFrame:
+    """Runs of a table's consecutive readings that raise the same alert; ``ended_at`` is NULL while one lasts.
+
+    A reading that does not raise the alert ends the run, one that is missing does
+    not. Each run is known by how many readings before it did not raise the alert,
+    so one exchange by key serves the windows and the grouping.
+    """
+    alerts = {
+        "unsorted": _needs_vacuum(min_unsorted, min_size_mb),
+        "skew": _is_skewed(max_skew),
+        "stale_stats": _has_stale_statistics(max_stale),
+    }
+    time = F.col(spec.time)
+    ordered = Window.partitionBy(*spec.key).orderBy(time.asc())
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    raised = [
+        F.when(cond, F.struct(F.lit(name).alias("alert"), F.count(F.when(~F.coalesce(cond, F.lit(False)), 1)).over(so_far).alias("run")))
+        for name, cond in alerts.items()
+    ]
+    readings = accepted.select(
+        *spec.key, time, F.lead(time).over(ordered).alias("__next"), F.array_compact(F.array(*raised)).alias("__raised")
+    )
+    runs = readings.select(*spec.key, time, "__next", F.inline("__raised"))
+    return runs.groupBy(*spec.key, "alert", "run").agg(
+        F.min(time).alias("started_at"),
+        F.max(time).alias("last_raised_at"),
+        F.max_by("__next", time).alias("ended_at"),
+        F.count(F.lit(1)).alias("readings"),
+    ).drop("run")
+
+
+def stale_then_vacuumed(history: DataFrame, min_drop: float = 20.0, spec: Spec = TABLE_STATS) -> DataFrame:
+    """Versions whose unsorted share fell by ``min_drop`` points or more while the table id stayed: a vacuum ran."""
+    pairs = _pairs(history, spec, ["table_id", "table_unsorted_percent", "table_size_mb"])
+    drop = F.col("__prev_table_unsorted_percent") - F.col("table_unsorted_percent")
+    same = F.col("table_id").eqNullSafe(F.col("__prev_table_id"))
+    return pairs.where(F.col("__has_prev") & same & (drop >= F.lit(min_drop).cast(T.DecimalType(5, 2)))).select(
+        *spec.key,
+        F.col(spec.valid_from).alias("vacuumed_at"),
+        F.col("__prev_table_unsorted_percent").alias("unsorted_before"),
+        F.col("table_unsorted_percent").alias("unsorted_after"),
+        F.col("__prev_table_size_mb").alias("size_before_mb"),
+        F.col("table_size_mb").alias("size_after_mb"),
+    )
+
+
+def size_change_causes(history: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
+    """Per schema and day, how much storage new, re-created, grown and shrunk tables added or freed.
+
+    A missing previous version or size counts as 0, so a schema's changes add up
+    to the size of its open versions.
+    """
+    pairs = _pairs(history, spec, ["table_id", "table_size_mb"])
+    change = F.coalesce("table_size_mb", F.lit(0)) - F.coalesce("__prev_table_size_mb", F.lit(0))
+    cause = (
+        F.when(~F.col("__has_prev"), "new")
+        .when(~F.col("table_id").eqNullSafe(F.col("__prev_table_id")), "recreated")
+        .when(change > 0, "grown")
+        .when(change < 0, "shrunk")
+    )
+    changes = pairs.select("schema_name", F.to_date(spec.valid_from).alias("day"), cause.alias("cause"), change.alias("change"))
+    return (
+        changes.where("cause is not null")
+        .groupBy("schema_name", "day", "cause")
+        .agg(F.count(F.lit(1)).alias("versions"), F.sum("change").cast("bigint").alias("change_mb"))
+    )
+
+
+def schema_churn_by_week(history: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
+    """Versions opened per schema and week (from Monday), with those of newly tracked tables apart.
+
+    Versions are counted per table first, so a noisy schema is not gathered in one task.
+    """
+    day = F.to_date(spec.valid_from)
+    first = F.row_number().over(_by_version(spec)) == 1
+    versions = history.select(*spec.key, F.date_sub(day, F.weekday(day)).alias("week_start"), first.cast("long").alias("first"))
+    per_table = versions.groupBy(*spec.key, "week_start").agg(F.count(F.lit(1)).alias("versions"), F.sum("first").alias("first"))
+    return per_table.groupBy("schema_name", "week_start").agg(
+        F.sum("versions").alias("versions"), F.sum("first").alias("first_versions"), F.count(F.lit(1)).alias("tables")
+    )

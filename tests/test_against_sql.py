@@ -47,6 +47,11 @@ CASES = [
     (q.version_durations, sql.VERSION_DURATIONS_SQL),
     (q.changed_between, sql.CHANGED_BETWEEN_SQL),
     (q.dropped_tables, sql.DROPPED_TABLES_SQL),
+    (q.schema_churn_by_week, sql.SCHEMA_CHURN_BY_WEEK_SQL),
+    (q.stale_then_vacuumed, sql.STALE_THEN_VACUUMED_SQL),
+    (q.size_change_causes, sql.SIZE_CHANGE_CAUSES_SQL),
+    (q.alert_episodes, sql.ALERT_EPISODES_SQL),
+    (jobs.retire_dropped_tables, sql.RETIRED_HISTORY_SQL),
     (jobs.normalize_feed, sql.NORMALIZED_FEED_SQL),
     (jobs.stamp_feed_observed_at, sql.OBSERVED_AT_SQL),
     (jobs.filter_monitored_feed, sql.MONITORED_FEED_SQL),
