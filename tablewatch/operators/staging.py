@@ -119,13 +119,15 @@ def stage(
     batch_id: int | str | None = None,
     now: dt.datetime | None = None,
     keep_batch: bool = False,
+    carry: Iterable[str] = (),
     ordered: bool = False,
 ) -> DataFrame:
     """The whole staging step: filter monitored rows (and one batch), cast, rename, stamp.
 
     Feed mode reads the observation time from the batch's collection time; live
     mode (``now`` given) stamps every row with the same UTC run time. With
-    ``keep_batch`` the batch id is carried as an extra trailing column.
+    ``keep_batch`` the batch id is carried as an extra trailing column, followed by
+    the source columns named in ``carry``.
     """
     df = filter_monitored(source, allow_list, spec.filter_column)
     if batch_id is not None:
@@ -134,7 +136,7 @@ def stage(
     cols.append(observed_at(spec, now).alias(spec.time))
     if keep_batch:
         cols.append(F.col(spec.batch).cast("bigint").alias(spec.batch))
-    out = df.select(*cols)
+    out = df.select(*cols, *carry)
     if ordered:
         out = order_by_key(out, spec.key)
     return out

@@ -9,6 +9,8 @@ and compare the results with the Spark jobs. They state the results directly
 
 from __future__ import annotations
 
+from ..spec import FEED_COLUMNS
+
 _TRACKED = (
     "table_id, table_created_at, table_size_mb, table_size_percent, table_rows_estimate, "
     "table_unsorted_percent, table_skew_rows, table_max_varchar, table_dist_style, sortkey_num, "
@@ -884,3 +886,27 @@ SELECT {HISTORY_PAYLOAD_SQL}, scd_id, updated_at, valid_from,
     THEN TIMESTAMP '2026-10-01' ELSE valid_to END AS valid_to
 FROM state_history
 """
+
+_FEED_ORDER = ", ".join(f'source."{c}" DESC NULLS LAST' for c in FEED_COLUMNS)
+
+# Feed rows behind each key's version-opening readings and its last one.
+COMPACTED_FEED_SQL = f"""
+{_REPLAY},
+needed AS (
+  SELECT {STAGED_COLUMNS_SQL}, mock_id FROM (
+    SELECT *, lead(last_analyzed_at) OVER (
+      PARTITION BY database_name, schema_name, table_name ORDER BY last_analyzed_at) IS NULL AS is_last
+    FROM seq)
+  WHERE opens OR is_last
+),
+sources AS (
+  SELECT *, row_number() OVER (PARTITION BY {STAGED_COLUMNS_SQL}, mock_id ORDER BY {_FEED_ORDER}) AS place
+  FROM (SELECT {_STAGED_SELECT}, mock_created_at AS last_analyzed_at, mock_id, f AS source FROM stat_feed f)
+)
+SELECT unnest(source) FROM sources s
+WHERE place = 1 AND EXISTS (
+  SELECT 1 FROM needed n
+  WHERE n.database_name = s.database_name AND n.schema_name = s.schema_name AND n.table_name = s.table_name
+    AND n.mock_id = s.mock_id
+    AND {" AND ".join(f"n.{c.strip()} IS NOT DISTINCT FROM s.{c.strip()}" for c in STAGED_COLUMNS_SQL.split(",")[3:])})
+"""

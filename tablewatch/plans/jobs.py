@@ -27,6 +27,7 @@ from ..operators.staging import complete_keys, normalize, select_batch, stage, s
 from ..sources.dataset import Dataset
 from ..sources.store import StateStore, fresh_dir, read_history, replace_table, write_history
 from ..sources.tables import drop_incomplete
+from .compaction import compact
 from .tracking import TrackedState, refresh, refresh_live, replay, stage_feed
 
 # The check batch for single-batch jobs is a parameter; these pick it from the feed.
@@ -315,6 +316,12 @@ def append_feed_batches(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
+def compact_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the feed into the rows that tracking needs, which are returned, and an archive of all others."""
+    ds = Dataset(spark, folder)
+    return compact(ds.feed(), ds.allow_list, fresh_dir(spark, "feed"), fresh_dir(spark, "archive"), ds.spec)
+
+
 def write_replayed_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the replayed history clustered by validity end and key; read it back."""
     ds = Dataset(spark, folder)
