@@ -303,12 +303,15 @@ def append_feed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Append every batch of the feed to a new feed store, then read the store back.
 
     Each batch is one append call (one write job), in batch-id order; the
-    first call starts the store with ``recreate``.
+    first call starts the store with ``recreate``. The feed is laid out by batch
+    once, so each call reads only its own batch.
     """
     from ..sources.store import FeedStore
 
     ds = Dataset(spark, folder)
-    feed = ds.feed()
+    whole, by_batch = ds.feed(), fresh_dir(spark, "batches")
+    whole.hint("rebalance", ds.spec.batch).write.partitionBy(ds.spec.batch).parquet(by_batch)
+    feed = spark.read.schema(whole.schema).parquet(by_batch).select(*whole.columns)
     store = FeedStore(spark, fresh_dir(spark, "feed"), ds.spec.batch)
     ids = [r[0] for r in feed.select(ds.spec.batch).distinct().orderBy(ds.spec.batch).collect()]
     for i, b in enumerate(ids):

@@ -85,13 +85,13 @@ RISK_FEATURES = (
 )
 
 
-def risk_training_rows(feed: DataFrame) -> DataFrame:
+def risk_readings(feed: DataFrame) -> DataFrame:
     """One row per table and batch with its statistics and whether the next reading has a risk event.
 
     Rows without a complete name or a time are dropped, and one reading per
     table and batch is kept (latest time, then the greatest statistics). The
     label looks one reading ahead in the table's own sequence; the last
-    reading of each table has no label and is left out.
+    reading of each table has none yet.
     """
     names = ["database", "schema", "table"]
     order = ["mock_created_at", *RISK_FEATURES, "risk_event", "diststyle"]
@@ -105,7 +105,7 @@ def risk_training_rows(feed: DataFrame) -> DataFrame:
     rows = best.select(*names, "mock_id", *[F.col("__b." + c).alias(c) for c in order])
     w = Window.partitionBy(*names).orderBy(F.col("mock_created_at").asc(), F.col("mock_id").asc())
     nxt = F.lead(F.col("risk_event").isNotNull()).over(w)
-    return rows.withColumn("label", nxt.cast("double")).where(F.col("label").isNotNull())
+    return rows.withColumn("label", nxt.cast("double"))
 
 
 def _feature_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -129,16 +129,16 @@ def held_out(df: DataFrame, test_share: int = 5) -> object:
 
 
 def risk_event_classifier(feed: DataFrame, test_share: int = 5, max_iter: int = 50) -> DataFrame:
-    """Train a logistic model on most tables and score the held-out tables' readings.
+    """Train a logistic model on most tables and score every reading of all tables.
 
-    Whole tables are held out (by name hash), so a table's own future never
-    leaks into training. Returns every held-out reading with its label, the
-    predicted probability that the next reading carries a risk event, and the
-    0/1 prediction.
+    Returns each reading with its label, the predicted probability that the next
+    reading carries a risk event, and the 0/1 prediction. A table's latest reading
+    has no label yet: its score is the forecast. Whole tables are held out of the
+    training (by name hash, column ``held_out``); measure the model on those.
     """
-    rows, cols = _feature_columns(risk_training_rows(feed))
-    test = held_out(rows, test_share)
-    train = rows.where(~test)
+    rows, cols = _feature_columns(risk_readings(feed))
+    rows = rows.withColumn("held_out", held_out(rows, test_share)).checkpoint()
+    train = rows.where(~F.col("held_out") & F.col("label").isNotNull())
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=cols, outputCol="__raw"),
@@ -146,12 +146,13 @@ def risk_event_classifier(feed: DataFrame, test_share: int = 5, max_iter: int =
             LogisticRegression(featuresCol="__features", labelCol="label", maxIter=max_iter, regParam=0.01),
         ]
     ).fit(train)
-    scored = model.transform(rows.where(test))
+    scored = model.transform(rows)
     return scored.select(
         "database",
         "schema",
         "table",
         "mock_id",
+        "held_out",
         F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("risk_probability"),
         F.col("prediction").cast("int").alias("predicted"),
@@ -195,9 +196,10 @@ def growth_profile_clusters(
 
     k-means iterates until the centres move less than ``tol`` (or ``max_iter``
     rounds); profiles are numbered by ascending mean growth so that the
-    numbering is stable between runs.
+    numbering is stable between runs. The features are checkpointed, as every
+    iteration reads them.
     """
-    feats = growth_features(readings, spec)
+    feats = growth_features(readings, spec).checkpoint()
     assembled = VectorAssembler(inputCols=["growth_per_day", "volatility"], outputCol="__raw").transform(feats)
     scaler = StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)

@@ -67,6 +67,7 @@ CASES = [
     (jobs.load_catalog_table, sql.CATALOG_SQL),
     (jobs.drop_incomplete_catalog, sql.COMPLETE_CATALOG_SQL),
     (jobs.replace_staged_table, sql.STAGED_FIRST_BATCH_SQL),
+    (jobs.append_feed_batches, sql.FEED_SQL),
     (jobs.compact_feed, sql.COMPACTED_FEED_SQL),
     (jobs.write_replayed_history, sql.REPLAYED_HISTORY_SQL),
     (jobs.feed_batches, sql.BATCHES_SQL),

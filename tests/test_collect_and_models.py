@@ -77,7 +77,10 @@ def test_risk_classifier_beats_base_rate_on_held_out_tables(spark):
                 feed_row(f"t{t}", b + 1, T0 + dt.timedelta(hours=b), unsorted=Decimal(u),
                          risk_event="disk_full|1|2026-09-01 00:00:00" if prev_high else None)
             )
-    scored = models.risk_event_classifier(make_feed(spark, feed_rows))
+    every = models.risk_event_classifier(make_feed(spark, feed_rows)).checkpoint()
+    assert every.count() == len(feed_rows)
+    assert every.where("label is null and risk_probability is not null").count() == 120
+    scored = every.where("held_out and label is not null")
     acc = scored.select(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
     base = scored.select(F.avg("label")).first()[0]
     assert scored.count() > 0
