@@ -105,9 +105,7 @@ def test_replay_matches_loop(spark, spec_rows):
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(row_strategy, min_size=1, max_size=10))
 def test_refresh_cycles_equal_replay(spark, spec_rows):
-    # Repeated single refreshes equal one replay when each batch has one collection time
-    # and every pending batch has rows the gate can accept; otherwise the first pending
-    # batch can stay pending through rows the tracking ignores.
+    # Repeated single refreshes equal one replay; here each batch has one collection time.
     rows = _rows(spec_rows, trackable_only=True)
     feed = make_feed(spark, rows).cache()
     state = None
