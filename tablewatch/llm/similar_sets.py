@@ -41,6 +41,8 @@ CLASSES = ((0, 100, 1.0), (100, 400, 0.6), (400, 1 << 40, 0.4))
 TEXT_BLOCK = 1 << 22
 #: Numbers of 64 bits that outline a set: a bit is on if any shingle falls on it.
 OUTLINE = 16
+BITS = [f"bits_{i}" for i in range(OUTLINE)]
+PLACED = ["size", "alone", "place"]
 #: Central groups on each list.
 CENTRES = 4
 
@@ -194,15 +196,27 @@ def _possible(percent: int) -> Column:
     """Whether two rows of a list can be a pair whose first common shingle this is.
 
     An accepted pair has room for few shingles that the other side lacks. Those are
-    all before this one in a prefix, the ones of a single document included, and at
-    least as many as there are bits in one outline only.
+    all before this one in a prefix, the ones of a single document included, and
+    both sides' together are at least as many as the bits in which the outlines
+    differ. The expression stays short and free of nulls: the JVM does not compile
+    very long methods.
     """
-    common = F.ceil(F.lit(percent) * (F.col("size") + F.col("first_size")) / F.lit(100 + percent) - 1e-6)
-    rows = [F.col("size") - common, F.col("first_size") - common]
-    bits = [(F.col("bits")[i], F.col("first_bits")[i]) for i in range(OUTLINE)]
-    only = [sum((F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in side), F.lit(0)) for side in (bits, [(b, a) for a, b in bits])]
-    places = [F.col("alone") + F.col("place"), F.col("first_alone") + F.col("first_place")]
-    return (places[0] <= rows[0]) & (places[1] <= rows[1]) & (only[0] <= rows[0]) & (only[1] <= rows[1])
+    both = (F.col("size") + F.col("first_size")) * percent
+    left = [F.col("size") - F.col("alone") - F.col("place"), F.col("first_size") - F.col("first_alone") - F.col("first_place")]
+    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"first_{c}"))) for c in BITS[1:]), F.bit_count(F.col(BITS[0]).bitwiseXOR(F.col(f"first_{BITS[0]}"))))
+    alike = F.col("size") + F.col("first_size") - differing
+    return (left[0] * (100 + percent) >= both) & (left[1] * (100 + percent) >= both) & (alike * (100 + percent) >= both * 2)
+
+
+def _on_lists(rows: DataFrame) -> DataFrame:
+    """One row for each shingle of each prefix, with what ``_possible`` needs."""
+    exploded = rows.select("text_key", "size", "alone", "bits", F.posexplode("prefix").alias("place", "token"))
+    bits = [F.coalesce(F.get("bits", F.lit(i)), F.lit(0).cast("long")).alias(c) for i, c in enumerate(BITS)]
+    return exploded.select("token", "text_key", *(_number(c).alias(c) for c in PLACED), *bits)
+
+
+def _number(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("long"), F.lit(0).cast("long"))
 
 
 def _components(texts: DataFrame, percent: int) -> DataFrame:
@@ -227,11 +241,12 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
     groups = members.groupBy("group", "size", "alone", "prefix").agg(
         F.min("text_key").alias("text_key"), F.min_by("bits", "text_key").alias("bits")
     )
-    lists = groups.select("text_key", "size", "alone", "bits", F.posexplode("prefix").alias("place", "token"))
+    lists = _on_lists(groups)
     centres = (
         lists.groupBy("token", F.pmod("text_key", F.lit(CENTRES)).alias("slot"))
-        .agg(F.min_by(F.struct("text_key", "size", "alone", "bits", "place"), F.struct("alone", "text_key")).alias("first"))
-        .select("token", *(F.col(f"first.{c}").alias(f"first_{c}") for c in ("text_key", "size", "alone", "bits", "place")))
+        .agg(F.min_by(F.struct("text_key", *PLACED, *BITS), F.struct("alone", "text_key")).alias("first"))
+        .select("token", "first.*")
+        .select("token", F.col("text_key").alias("first_text_key"), *(_number(c).alias(f"first_{c}") for c in PLACED + BITS))
     )
     star = (
         lists.join(centres, "token")
@@ -253,7 +268,7 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
     links = _verified(star, content, percent).checkpoint()
     roots = connected(links)
     on_lists = (
-        members.select("text_key", "size", "alone", "bits", F.posexplode("prefix").alias("place", "token"))
+        _on_lists(members)
         .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
         .withColumn("root", F.coalesce("root", "text_key"))
     )
@@ -264,8 +279,8 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
         .agg(F.max_by("root", "count").alias("main"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    mixed = on_lists.join(main, "token").select("token", "text_key", "size", "alone", "bits", "place", "root", "main")
-    stray = mixed.where("root <> main").select("token", *(F.col(c).alias(f"first_{c}") for c in ("text_key", "size", "alone", "bits", "place", "root")))
+    mixed = on_lists.join(main, "token").select("token", "text_key", *PLACED, *BITS, "root", "main")
+    stray = mixed.where("root <> main").select("token", *(F.col(c).alias(f"first_{c}") for c in ("text_key", *PLACED, *BITS, "root")))
     late = (
         mixed.join(stray, "token")
         .where(_possible(percent) & (F.col("root") != F.col("first_root")) & ((F.col("root") == F.col("main")) | (F.col("text_key") > F.col("first_text_key"))))
