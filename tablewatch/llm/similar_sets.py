@@ -7,11 +7,11 @@ a single document first, so most documents have nothing left to look up.
 
 1. ``prefixes`` asks, range by range of shingle hashes, which shingles more than
    one document holds, and keeps the shared part of each document's prefix.
-2. Documents with the same prefix and size form a group. On each list, groups are
-   compared with a few central ones, those with the fewest shingles of their own,
+2. Documents with the same prefix and size form a group. On some of the lists, groups
+   are compared with a few central ones, those with the fewest shingles of their own,
    and members with one of their own group. That is a few stars of pairs, never
-   all pairs of a list.
-3. Where a list still holds documents of several components, the ones outside
+   all pairs of a list, and links most near copies.
+3. Where any list still holds documents of several components, the ones outside
    its main component are compared with all others on it that could be similar by
    their sizes and the shingle's place in both prefixes.
 
@@ -43,6 +43,8 @@ TEXT_BLOCK = 1 << 22
 OUTLINE = 16
 BITS = [f"bits_{i}" for i in range(OUTLINE)]
 PLACED = ["size", "alone", "place"]
+#: Stars are formed on one list in so many, and on the first of every group; near copies share most of their lists.
+STAR_LISTS = 4
 #: Central groups on each list.
 CENTRES = 4
 
@@ -208,11 +210,11 @@ def _possible(percent: int) -> Column:
     return (left[0] * (100 + percent) >= both) & (left[1] * (100 + percent) >= both) & (alike * (100 + percent) >= both * 2)
 
 
-def _on_lists(rows: DataFrame) -> DataFrame:
+def _on_lists(rows: DataFrame, *others: str) -> DataFrame:
     """One row for each shingle of each prefix, with what ``_possible`` needs."""
-    exploded = rows.select("text_key", "size", "alone", "bits", F.posexplode("prefix").alias("place", "token"))
+    exploded = rows.select("text_key", "size", "alone", "bits", *others, F.posexplode("prefix").alias("place", "token"))
     bits = [F.coalesce(F.get("bits", F.lit(i)), F.lit(0).cast("long")).alias(c) for i, c in enumerate(BITS)]
-    return exploded.select("token", "text_key", *(_number(c).alias(c) for c in PLACED), *bits)
+    return exploded.select("token", "text_key", *(_number(c).alias(c) for c in PLACED), *bits, *others)
 
 
 def _number(name: str) -> Column:
@@ -241,7 +243,7 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
     groups = members.groupBy("group", "size", "alone", "prefix").agg(
         F.min("text_key").alias("text_key"), F.min_by("bits", "text_key").alias("bits")
     )
-    lists = _on_lists(groups)
+    lists = _on_lists(groups).where((F.col("place") == 0) | (F.pmod("token", F.lit(STAR_LISTS)) == 0))
     centres = (
         lists.groupBy("token", F.pmod("text_key", F.lit(CENTRES)).alias("slot"))
         .agg(F.min_by(F.struct("text_key", *PLACED, *BITS), F.struct("alone", "text_key")).alias("first"))
@@ -267,11 +269,8 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
     )
     links = _verified(star, content, percent).checkpoint()
     roots = connected(links)
-    on_lists = (
-        _on_lists(members)
-        .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-        .withColumn("root", F.coalesce("root", "text_key"))
-    )
+    rooted = members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+    on_lists = _on_lists(rooted.withColumn("root", F.coalesce("root", "text_key")), "root")
     main = (
         on_lists.groupBy("token", "root")
         .count()
