@@ -21,6 +21,8 @@ Every pair is verified on whole texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add, and_
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +44,7 @@ TEXT_BLOCK = 1 << 22
 #: Numbers of 64 bits that outline a set: a bit is on if any shingle falls on it.
 OUTLINE = 16
 BITS = [f"bits_{i}" for i in range(OUTLINE)]
-PLACED = ["size", "alone", "place"]
+PLACED = ["size", "alone", "place", "ones"]
 #: Stars are formed on one list in so many, and on the first of every group; near copies share most of their lists.
 STAR_LISTS = 4
 #: Central groups on each list.
@@ -198,21 +200,21 @@ def _possible(percent: int) -> Column:
     """Whether two rows of a list can be a pair whose first common shingle this is.
 
     An accepted pair has room for few shingles that the other side lacks. Those are
-    all before this one in a prefix, the ones of a single document included, and
-    both sides' together are at least as many as the bits in which the outlines
-    differ. The expression stays short and free of nulls: the JVM does not compile
+    all before this one in a prefix, the ones of a single document included, and at
+    least as many as the bits (``ones``) that its outline does not share. The expression stays short and free of nulls: the JVM does not compile
     very long methods.
     """
     both = (F.col("size") + F.col("first_size")) * percent
     left = [F.col("size") - F.col("alone") - F.col("place"), F.col("first_size") - F.col("first_alone") - F.col("first_place")]
-    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"first_{c}"))) for c in BITS[1:]), F.bit_count(F.col(BITS[0]).bitwiseXOR(F.col(f"first_{BITS[0]}"))))
-    alike = F.col("size") + F.col("first_size") - differing
-    return (left[0] * (100 + percent) >= both) & (left[1] * (100 + percent) >= both) & (alike * (100 + percent) >= both * 2)
+    shared = reduce(add, (F.bit_count(F.col(c).bitwiseAND(F.col(f"first_{c}"))) for c in BITS))
+    left += [F.col("size") - F.col("ones") + shared, F.col("first_size") - F.col("first_ones") + shared]
+    return reduce(and_, (most * (100 + percent) >= both for most in left))
 
 
 def _on_lists(rows: DataFrame, *others: str) -> DataFrame:
     """One row for each shingle of each prefix, with what ``_possible`` needs."""
-    exploded = rows.select("text_key", "size", "alone", "bits", *others, F.posexplode("prefix").alias("place", "token"))
+    ones = F.aggregate("bits", F.lit(0), lambda n, bits: n + F.bit_count(bits)).alias("ones")
+    exploded = rows.select("text_key", "size", "alone", "bits", ones, *others, F.posexplode("prefix").alias("place", "token"))
     bits = [F.coalesce(F.get("bits", F.lit(i)), F.lit(0).cast("long")).alias(c) for i, c in enumerate(BITS)]
     return exploded.select("token", "text_key", *(_number(c).alias(c) for c in PLACED), *bits, *others)
 
