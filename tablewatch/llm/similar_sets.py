@@ -201,8 +201,8 @@ def _possible(percent: int) -> Column:
 
     An accepted pair has room for few shingles that the other side lacks. Those are
     all before this one in a prefix, the ones of a single document included, and at
-    least as many as the bits (``ones``) that its outline does not share. The expression stays short and free of nulls: the JVM does not compile
-    very long methods.
+    least as many as the bits (``ones``) that its outline does not share. The
+    expression stays short and free of nulls: the JVM does not compile very long methods.
     """
     both = (F.col("size") + F.col("first_size")) * percent
     left = [F.col("size") - F.col("alone") - F.col("place"), F.col("first_size") - F.col("first_alone") - F.col("first_place")]
