@@ -297,7 +297,8 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
         .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
         .withColumn("root", F.coalesce("root", "text_key"))
     )
-    names = ids.groupBy("root").agg(F.min("least").alias("component_id"), F.min_by("text_key", "least").alias("chosen"))
+    order = F.struct(F.col("least").isNull(), "least", "text_key")
+    names = ids.groupBy("root").agg(F.min("least").alias("component_id"), F.min_by("text_key", order).alias("chosen"))
     return ids.join(names, "root").select("text_key", "size", "least", "component_id", "chosen")
 
 
@@ -327,7 +328,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
 def one_of_each(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id") -> DataFrame:
     """Keep one document of every group of similar ones, the one with the least id, and all without words.
 
-    Of rows that repeat both id and text one stays.
+    A null id comes last. Of rows that repeat both id and text one stays.
     """
     columns = docs.columns
     texts = _keyed(docs, id_col)

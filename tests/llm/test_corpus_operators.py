@@ -107,6 +107,14 @@ def test_similar_groups_are_the_components_of_all_linked_pairs(docs):
     assert len(kept) == len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
 
 
+def test_documents_without_an_id_stay_unless_a_numbered_one_is_similar(spark):
+    rng = random.Random(8)
+    own, common, pair = words(rng, 40), words(rng, 40), words(rng, 60)
+    rows = [(None, own), (None, common), (4, common), (None, pair), (None, pair + " end")]
+    kept = similar_sets.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 3 and {(None, own), (4, common)} < {tuple(r) for r in kept}
+
+
 def test_packed_tokens_are_whole_and_gapless(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
