@@ -190,6 +190,23 @@ def test_common_lines_go_from_the_later_document(spark):
     assert found[None] == (own[4], 3)
 
 
+def test_common_blocks_of_short_lines_and_of_text_without_spaces_go_too(spark):
+    rng = random.Random(4)
+    verse = "\n".join(words(rng, rng.randint(1, 4)) for _ in range(15))
+    refrain = "\n".join(["la la la", "lo lo"] * 6)
+    chinese = "\n".join("".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(15)) for _ in range(2))
+    head = "\n".join(words(rng, 9) for _ in range(2))
+    tail = words(rng, 5)
+    own = [words(rng, 12) for _ in range(9)]
+    rows = [(i, f"{own[i]}\n{block}\n{own[i + 1]}") for i, block in enumerate([verse, verse, refrain, refrain, chinese, chinese])]
+    rows = [(i, f"{i} {text} {i}") for i, text in rows]
+    rows += [(10, f"{head}\nother"), (11, f"{head}\n{tail}"), (12, f"first\n{head}\n{tail}\nlast")]
+    rows += [(20, "\n".join(f"{w}\nx{i}" for i, w in enumerate(verse.split("\n"))))]
+    found = common_lines.drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = {r.doc_id: r.lines_removed for r in found}
+    assert removed == {0: 0, 1: 15, 2: 0, 3: 12, 4: 0, 5: 2, 10: 0, 11: 0, 12: 3, 20: 0}
+
+
 def test_patience_matches_keep_the_order_of_both_sides():
     assert common_lines.patience_matches([1, 2, 3, 4, 5, 9], [7, 2, 3, 8, 5, 9]) == [(1, 1), (2, 2), (4, 4), (5, 5)]
     assert common_lines.patience_matches([1, 1, 2], [2, 1, 1]) in ([(2, 0)], [(0, 1), (1, 2)])
