@@ -37,9 +37,11 @@ INLINE = frozenset(
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
-RAW = frozenset("script style noscript template iframe object svg textarea select button title".split())
+ASIDE = frozenset("noscript template iframe object svg textarea select option optgroup button title".split())
+#: Scripts and styles reach to the end of the page if they are not closed; tags in text fields, frames and titles are text.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{'|'.join(sorted(RAW))})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<code>script|style)(?=[\s/>]).*?(?:</(?P=code)\s*>|\Z)"
+    r"|<(?P<raw>iframe|textarea|title)(?=[\s/>])(?:[^<]++|<(?!/?(?P=raw)[\s/>]))*+</(?P=raw)\s*>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>|<[!?/][^>]*>|[^<]+|<",
     re.S | re.I,
 )
@@ -56,7 +58,6 @@ ENDS = {
     "td": frozenset(["td", "th", "tr"]),
     "th": frozenset(["td", "th", "tr"]),
     "tr": frozenset(["tr"]),
-    "option": frozenset(["option"]),
 }
 
 
@@ -68,31 +69,71 @@ def _traits(tag: str, attributes: str) -> tuple[tuple[str, ...], int | None]:
     return (f"<{tag}>", *sorted({w.lower() for w in _WORD.findall(names)})), mark and int(mark[1] == "main")
 
 
+def _tag(token: re.Match) -> tuple[str | None, bool, str]:
+    """Name of a tag, whether it is an end tag, and its attributes; no name for anything else."""
+    name = token[4] or token[7]
+    return name and name.lower(), bool(token[3] or token[6]), token[5] or token[8] or ""
+
+
+def _closed_asides(tags: list[tuple[str | None, bool, str]]) -> dict[int, int]:
+    """Place of the end tag for that of the start tag, for elements of ``ASIDE`` that are closed within their parent."""
+    ends, stack = {}, []
+    opened: Counter = Counter()
+    for at, (tag, closing, attributes) in enumerate(tags):
+        if tag is None or tag in INLINE or tag in EMPTY:
+            continue
+        if not closing:
+            if not (tag in ASIDE and attributes.endswith("/")):
+                stack.append((tag, at))
+                opened[tag] += 1
+        elif opened[tag]:
+            while True:
+                last, start = stack.pop()
+                opened[last] -= 1
+                if last == tag:
+                    break
+            if tag in ASIDE:
+                ends[start] = at
+    return ends
+
+
 def parse(page: str) -> tuple[list[int], list[tuple[str, ...]], list[int | None], list[str | None]]:
-    """Nodes in page order: parent, traits, label, and the text of those that are runs of text."""
+    """Nodes in page order: parent, traits, label, and the text of those that are runs of text.
+
+    Elements of ``ASIDE`` are left out. One that is never closed ends at the next block.
+    """
     parents, traits, labels, texts = [-1], [("<root>",)], [None], [None]
-    stack, run, linked, in_link = [(0, "")], [], 0, 0
+    stack, run, linked, in_link, aside = [(0, "")], [], 0, 0, False
 
     def close_run() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(run)).split())
+        nonlocal linked, aside
+        text = "" if aside else " ".join(html.unescape("".join(run)).split())
         if text:
             parents.append(stack[-1][0])
             traits.append(("<text>", "many links" if 2 * linked > len(text) else "few links"))
             labels.append(None)
             texts.append(text)
         run.clear()
-        linked = 0
+        linked, aside = 0, False
 
-    for token in _TOKEN.finditer(page):
-        tag = token[3] or token[6]
+    tokens = list(_TOKEN.finditer(page))
+    tags = [_tag(token) for token in tokens]
+    ends, skipped = _closed_asides(tags), -1
+    for at, (token, (tag, closing, attributes)) in enumerate(zip(tokens, tags)):
+        if at <= skipped:
+            continue
         if tag is None:
             if token[0][0] != "<" or token[0] == "<":
                 run.append(token[0])
                 linked += len(token[0]) if in_link else 0
             continue
-        tag, closing = tag.lower(), bool(token[2] or token[5])
-        if tag in INLINE:
+        if tag in ASIDE:
+            if at in ends:
+                skipped = ends[at]
+            elif not closing and not attributes.endswith("/"):
+                close_run()
+                aside = True
+        elif tag in INLINE:
             if tag == "a":
                 in_link = 0 if closing else 1
             if tag == "br":
@@ -107,7 +148,7 @@ def parse(page: str) -> tuple[list[int], list[tuple[str, ...]], list[int | None]
             elif tag not in EMPTY:
                 while tag in ENDS.get(stack[-1][1], ()):
                     stack.pop()
-                look, label = _traits(tag, token[4] or token[7] or "")
+                look, label = _traits(tag, attributes)
                 parents.append(stack[-1][0])
                 traits.append(look)
                 labels.append(label)

@@ -266,6 +266,19 @@ def test_main_text_of_pages_built_in_other_ways():
     assert chances[1:] == pytest.approx([weights[i] / weights[-1] for i in range(1, len(parents))])
 
 
+@pytest.mark.parametrize(
+    "tag",
+    ["<svg class='icon' />", "<svg><path d='M0'>", "<button>Menu", "<select><option>One<option>Two", "<object data='x'>"]
+    + ["<iframe src='x' />", "<textarea>", "<title/>", "<noscript>", "<template>", "<button>A</button><button>Menu"],
+)
+def test_text_after_an_element_that_is_not_closed_stays(tag):
+    model = main_text.MainTextModel(main_text.labelled_pages())
+    article = "<article><h1>Head</h1><p>One <button>Share <svg><svg/></svg></button>two</p><p>Three</p></article>"
+    for page in (f"<body>{tag}{article}", f"<body><nav>{tag}</nav>{article}<p><button>Top</button>"):
+        assert model.extract(page) == "Head\nOne two\nThree"
+    assert model.extract(f"<body><article><p>One</p>{tag}<p>Two</p></article>") == "One\nTwo"
+
+
 def test_licences_are_found_in_any_layout(spark):
     known = {r.licence: r.text for r in licence_scan.known_licences(spark).where("not is_notice").collect()}
     wrapped = re.sub(r"(.{50,70}) ", r"\1\n  ", known["MIT"].replace("<year> <copyright holders>", "2020 A. Person"))
