@@ -22,7 +22,13 @@ SPELLINGS = {
     "sub license": "sublicense",
     "non infringement": "noninfringement",
     "non commercial": "noncommercial",
+    "https": "http",
+    "51 franklin st fifth floor": "51 franklin street fifth floor",
+    "59 temple place suite 330 boston ma 02111 1307 usa": "51 franklin street fifth floor boston ma 02110 1301 usa",
+    "675 mass ave cambridge ma 02139 usa": "51 franklin street fifth floor boston ma 02110 1301 usa",
 }
+#: What follows this line tells how to apply a licence; many copies leave it out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
 _COPYRIGHT = r"(?m)^[^\p{L}\p{N}(©]*(?:(?:copyright\s*)?(?:\(c\)|©)|copyright\s*(?:<|\[|\d{4})|all rights reserved)[^\n]*$"
 
 
@@ -42,7 +48,10 @@ def digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The licences and notices that come with the library: licence, text, is_notice."""
+    """The licences and notices that come with the library: licence, text, is_notice.
+
+    A licence has several texts if copies of it are common without its last part.
+    """
     folder = files(__package__).joinpath("licences")
     rows = []
     for file in sorted(folder.iterdir(), key=lambda f: f.name):
@@ -50,7 +59,8 @@ def known_licences(spark: SparkSession) -> DataFrame:
         if file.name == "notices.txt":
             rows += [(*line.split("\t", 1), True) for line in content.splitlines()]
         else:
-            rows.append((file.name.removesuffix(".txt"), content, False))
+            terms, end, _ = content.partition(TERMS_END)
+            rows += [(file.name.removesuffix(".txt"), text, False) for text in sorted({content, terms, terms + end})]
     return spark.createDataFrame(rows, "licence string, text string, is_notice boolean")
 
 

@@ -287,6 +287,18 @@ def test_licences_are_found_in_any_layout(spark):
     assert [(r.licence, r.notices) for r in found] == [("MIT", []), ("ISC", []), (None, ["MIT"]), *[(None, [])] * 3]
 
 
+def test_long_licences_are_found_with_old_addresses_and_without_their_appendix(spark):
+    texts = licence_scan.known_licences(spark).where("not is_notice").collect()
+    known = {name: max((r.text for r in texts if r.licence == name), key=len) for name in {r.licence for r in texts}}
+    old = re.sub(r"51 Franklin Street, Fifth Floor, Boston, MA\s+02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307", known["GPL-2.0"])
+    assert old != known["GPL-2.0"]
+    cases = [*known.items(), ("GPL-2.0", old), ("Apache-2.0", known["Apache-2.0"].split("   APPENDIX")[0])]
+    cases += [(None, known["MPL-2.0"] + "\nand an article about it")]
+    found = licence_scan.scan(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string"))
+    assert [r.licence for r in found.orderBy("doc_id").collect()] == [name for name, _ in cases]
+    assert {"GPL-1.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "GFDL-1.3", "CC0-1.0", "CC-BY-SA-4.0"} < set(known)
+
+
 def test_empty_tables(none, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
