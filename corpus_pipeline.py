@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tablewatch.llm import common_lines, languages, packing, repeated_bytes, similar_sets
 from tablewatch.llm.queries import tokenizer_file
 
+#: Fifty words take 284 to 354 bytes in most documents; a passage of that length that occurs twice is cut.
+PASSAGE_BYTES = 250
+
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The given columns, with the number of characters brought up to date."""
@@ -43,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A character that a cut splits goes with the cut.
     """
-    cut = repeated_bytes.cut_repeats(docs)
+    cut = repeated_bytes.cut_repeats(docs, PASSAGE_BYTES)
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     cut = cut.withColumn("text", F.when(F.size("removed") > 0, text).otherwise(F.col("text")))
     return _with_text(cut.where("size(removed) = 0 or trim(text) <> ''"), docs.columns)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablewatch.llm import (
     common_lines,
     exact_search,
@@ -74,6 +75,16 @@ def test_repeated_bytes_are_those_of_windows_that_start_twice(docs, monkeypatch)
         assert Counter((bytes(r.text or "", "utf-8"), bytes(r.kept)) for r in found) == Counter(zip(rows, wanted))
 
 
+def test_the_pipeline_cuts_repeated_passages_of_fifty_words(spark):
+    rng = random.Random(6)
+    passage = words(rng, 58)
+    assert 270 < len(passage) < 360
+    own = [words(rng, 30) for _ in range(4)]
+    rows = [(i, f"{own[i]} {passage} {own[i + 2]}", None, None, 0, None) for i in range(2)]
+    found = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, DOCS).drop("removed"), "").collect()
+    assert {r.doc_id: r.text for r in found} == {i: f"{own[i]}{own[i + 2]}" for i in range(2)}
+
+
 def test_suffix_array_and_common_prefixes():
     data = np.frombuffer(b"banana bandana " * 9 + b"xyz", np.uint8)
     text = data.tobytes()
