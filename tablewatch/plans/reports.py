@@ -301,16 +301,21 @@ def dropped_tables(current: DataFrame, feed: DataFrame, min_missed: int = 3, spe
 
     A batch's time is the greatest collection time of its rows. The times of
     batches and of last readings are put in one order, with one row per distinct
-    time, and each time counts the batches after it.
+    time, and each time counts the batches after it: those of later days, summed
+    over one row per day, and those later on its own day.
     """
     t = F.col(spec.time)
     batches = batch_times(feed, spec).select(F.col("batch_time").alias(spec.time), F.lit(1).alias("__n"))
     times = batches.unionByName(current.select(t, F.lit(0).alias("__n"))).where(t.isNotNull())
-    later = Window.orderBy(t.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    times = times.groupBy(t).agg(F.sum("__n").alias("__n")).withColumn("__day", F.to_date(t))
+    later_days = Window.orderBy(F.col("__day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later_that_day = Window.partitionBy("__day").orderBy(t.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    count_over = lambda window: F.coalesce(F.sum("__n").over(window), F.lit(0))
+    days = times.groupBy("__day").agg(F.sum("__n").alias("__n")).select("__day", count_over(later_days).alias("__later"))
     missed = (
-        times.groupBy(t)
-        .agg(F.sum("__n").alias("__n"))
-        .select(t, F.coalesce(F.sum("__n").over(later), F.lit(0)).cast("bigint").alias("missed_batches"))
+        times.withColumn("__same_day", count_over(later_that_day))
+        .join(days, on="__day")
+        .select(t, (F.col("__later") + F.col("__same_day")).cast("bigint").alias("missed_batches"))
         .where(F.col("missed_batches") >= min_missed)
     )
     return current.select(*spec.key, t).join(missed, on=spec.time).select(*spec.key, t, "missed_batches")

@@ -73,6 +73,14 @@ def test_dropped_tables_with_a_batch_in_a_far_year(spark):
     assert [(r.table_name, r.missed_batches) for r in found] == [("a", 4)]
 
 
+def test_dropped_tables_order_times_within_a_day_only(spark):
+    rows = [feed_row(f"t{i}", i, at(5 * i)) for i in range(12)]
+    feed = make_feed(spark, rows)
+    found = reports.dropped_tables(replay(None, feed, ALLOW).current, feed)
+    assert {r.table_name: r.missed_batches for r in found.collect()} == {f"t{i}": 11 - i for i in range(9)}
+    assert "windowspecdefinition(last_analyzed_at" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_validation_keeps_every_row_and_takes_a_table_of_schemas(spark):
     rows = [feed_row("a", 1, at(0))] * 3 + [feed_row("b", 1, at(-8)), feed_row(None, 1, None, schema=" Orders")]
     feed = make_feed(spark, [*rows, feed_row("c", 1, at(0), schema="elsewhere")])
