@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,11 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
+def _in_parts(column: pa.Array, work: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+    """Results for a few hundred texts at a time, since the lines of a whole batch take much memory."""
+    return pa.concat_arrays([work(column.slice(at, 512).to_pylist()) for at in range(0, max(len(column), 1), 512)])
+
+
 def outlines(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and number of words of every line of all texts, and the place where each text starts and the last one ends."""
     split = [text.split(b"\n") for text in texts]
@@ -175,16 +180,22 @@ def drop_common_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     columns = docs.columns
     key = F.xxhash64("text")
 
+    def runs_of(texts: list[bytes]) -> pa.Array:
+        names, edges = rare_runs(*outlines(texts))
+        return pa.ListArray.from_arrays(edges.astype(np.int32), names)
+
+    def outline_of(texts: list[bytes]) -> pa.Array:
+        hashes, words, edges = outlines(texts)
+        edges = edges.astype(np.int32)
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(edges, x) for x in (hashes, words)], ["lines", "words"])
+
     @F.arrow_udf("array<bigint>")
     def runs(column: pa.Array) -> pa.Array:
-        names, edges = rare_runs(*outlines(column.to_pylist()))
-        return pa.ListArray.from_arrays(edges.astype(np.int32), names)
+        return _in_parts(column, runs_of)
 
     @F.arrow_udf("struct<lines:array<bigint>,words:array<int>>")
     def outline(column: pa.Array) -> pa.Array:
-        hashes, words, edges = outlines(column.to_pylist())
-        edges = edges.astype(np.int32)
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(edges, x) for x in (hashes, words)], ["lines", "words"])
+        return _in_parts(column, outline_of)
 
     texts = docs.where(F.col("text").isNotNull()).select(F.col(f"`{id_col}`").alias("id"), key.alias("text_key"), "text")
     utf8 = F.col("text").cast("binary")
