@@ -28,6 +28,8 @@ CHANGED_TO = dt.datetime(2026, 9, 15)
 MIN_MISSED_BATCHES = 3
 HEAVY_SHARE = 0.01
 MIN_UNSORTED_DROP = 20.0
+FORECAST_HORIZON_DAYS = 30.0
+GROWTH_PROFILES = 4
 
 
 def _replayed(spark: SparkSession, folder: str):
@@ -233,7 +235,6 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_keys(Dataset(spark, folder).feed(), HEAVY_SHARE)
 
 
-
 def size_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from . import models
 
