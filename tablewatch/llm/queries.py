@@ -1,6 +1,6 @@
 """The corpus operators as jobs over a folder of tables, each of ``(spark, folder)``.
 
-The folder holds ``documents``, ``pages`` and ``embeddings`` as
+The folder holds ``documents``, ``benchmark``, ``pages`` and ``embeddings`` as
 ``<name>.parquet``. Tokenizer files are read from the folder that the
 environment variable TOKENIZER_DIR names.
 """
@@ -19,9 +19,12 @@ from tablewatch.llm import (
     licence_scan,
     main_text,
     packing,
+    personal_data,
     pieces,
     repeated_bytes,
+    resampling,
     similar_sets,
+    token_links,
 )
 
 
@@ -108,3 +111,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     found = pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what its form gives away, and all spans."""
+    found = personal_data.find_personal_data(_documents(spark, folder))
+    of_kind = lambda kind: F.size(F.filter("known", lambda span: span["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(of_kind(number).alias(f"n_{kind}") for number, kind in enumerate(personal_data.KINDS)),
+        F.sha2(personal_data.written_spans("known"), 256).alias("base_sha256"),
+        personal_data.written_spans("spans").alias("spans"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight for resembling the benchmark texts, and the rank of the five percent drawn."""
+    return resampling.resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_links.link_tokens(_documents(spark, folder), *files)
