@@ -23,11 +23,11 @@ def version_id(key: tuple[str, ...] | list[str], valid_from: str | Column) -> Co
     """MD5 of the key parts and the version start, unique per (key, valid_from).
 
     Each part is prefixed with its byte length so that no choice of names can
-    make two different keys hash the same text. The start is written as
-    ``yyyy-MM-dd HH:mm:ss.SSSSSS``, in no time zone.
+    make two different keys hash the same text; a NULL part is written ``null``.
+    The start is written as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, in no time zone.
     """
     vf = F.col(valid_from) if isinstance(valid_from, str) else valid_from
-    parts = [_length_prefixed(F.col(k)) for k in key]
+    parts = [F.coalesce(_length_prefixed(F.col(k)), F.lit("null")) for k in key]
     text = vf.cast("timestamp_ntz").cast("string")
     parts.append(F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0")))
     return F.md5(F.concat_ws("|", *parts))

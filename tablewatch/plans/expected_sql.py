@@ -910,3 +910,41 @@ WHERE place = 1 AND EXISTS (
     AND n.mock_id = s.mock_id
     AND {" AND ".join(f"n.{c.strip()} IS NOT DISTINCT FROM s.{c.strip()}" for c in STAGED_COLUMNS_SQL.split(",")[3:])})
 """
+
+_KEY_SQL = "database_name, schema_name, table_name"
+_SAME_KEY = " AND ".join(f"t.{c} IS NOT DISTINCT FROM v.{c}" for c in _KEY_SQL.split(", "))
+_SAME_TRACKED = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER times" for c in _TRACKED_LIST)
+
+# Every instant at which a version starts or ends, with the version that rules from then on.
+REPAIRED_HISTORY_SQL = f"""
+WITH v AS (SELECT * FROM state_history WHERE valid_to IS NULL OR valid_to > valid_from),
+instants AS (
+  SELECT {_KEY_SQL}, valid_from AS instant FROM v UNION SELECT {_KEY_SQL}, valid_to FROM v WHERE valid_to IS NOT NULL
+),
+t AS (SELECT *, lead(instant) OVER (PARTITION BY {_KEY_SQL} ORDER BY instant) AS until FROM instants),
+ruled AS (
+  SELECT t.instant, t.until, v.* FROM t JOIN v ON {_SAME_KEY} AND v.valid_from <= t.instant AND (v.valid_to IS NULL OR t.instant < v.valid_to)
+  QUALIFY row_number() OVER (
+    PARTITION BY t.database_name, t.schema_name, t.table_name, t.instant
+    ORDER BY v.valid_from DESC, {", ".join(f"v.{c} DESC NULLS LAST" for c in [*_TRACKED_LIST, "last_analyzed_at"])}
+  ) = 1
+),
+marked AS (
+  SELECT *, CASE WHEN lag(until) OVER times = instant AND {_SAME_TRACKED} THEN 0 ELSE 1 END AS opens
+  FROM ruled WINDOW times AS (PARTITION BY {_KEY_SQL} ORDER BY instant)
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY {_KEY_SQL} ORDER BY instant) AS number FROM marked),
+joined AS (
+  SELECT * EXCLUDE (valid_from, valid_to, updated_at, scd_id),
+    instant AS valid_from, last_value(until) OVER (
+      PARTITION BY {_KEY_SQL}, number ORDER BY instant ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+    ) AS valid_to
+  FROM numbered
+)
+SELECT {HISTORY_PAYLOAD_SQL},
+  md5(concat_ws('|', coalesce(strlen(database_name) || ':' || database_name, 'null'),
+    coalesce(strlen(schema_name) || ':' || schema_name, 'null'),
+    coalesce(strlen(table_name) || ':' || table_name, 'null'), strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'))) AS scd_id,
+  valid_from AS updated_at, valid_from, valid_to
+FROM joined WHERE opens = 1
+"""

@@ -23,6 +23,7 @@ from ..operators.incremental import (
     pending_batches,
     upsert,
 )
+from ..operators.repair import repair_history
 from ..operators.staging import complete_keys, normalize, select_batch, stage, stamp_observed_at, with_position
 from ..sources.dataset import Dataset
 from ..sources.store import StateStore, fresh_dir, read_history, replace_table, write_history
@@ -168,6 +169,14 @@ def retire_dropped_tables(spark: SparkSession, folder: str, retired_at: dt.datet
     return store.read().history
 
 
+def repair_stored_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the stored history so that no versions overlap, store it and read it back."""
+    ds = Dataset(spark, folder)
+    location = fresh_dir(spark, "history")
+    write_history(repair_history(ds.state_history(), ds.spec), location, ds.spec)
+    return read_history(spark, location, ds.spec)
+
+
 # Single operators over the folder's tables.
 
 

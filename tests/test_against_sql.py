@@ -52,6 +52,7 @@ CASES = [
     (q.size_change_causes, sql.SIZE_CHANGE_CAUSES_SQL),
     (q.alert_episodes, sql.ALERT_EPISODES_SQL),
     (jobs.retire_dropped_tables, sql.RETIRED_HISTORY_SQL),
+    (jobs.repair_stored_history, sql.REPAIRED_HISTORY_SQL),
     (jobs.normalize_feed, sql.NORMALIZED_FEED_SQL),
     (jobs.stamp_feed_observed_at, sql.OBSERVED_AT_SQL),
     (jobs.filter_monitored_feed, sql.MONITORED_FEED_SQL),
