@@ -6,9 +6,10 @@ with the trigger id; a reader takes, per group, the value of the latest
 trigger. Appends never rewrite earlier output, and a retried trigger only
 repeats values that are already there.
 
-No watermark is used: the feed's times are naive timestamps, which watermarks
-reject, so the state keeps every group (its size is the number of groups, not
-the number of rows).
+A watermark on the collection time, read as UTC, ends the state of days that are
+over: once rows more than ``LATENESS`` newer than a day's end have come in, its groups
+leave the state store and their last values stay in the sink. Rows that are even later
+than that are no longer counted.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+#: How far behind the newest row a late one may be. Collectors report at most a few batches late.
+LATENESS = "7 days"
+
 
 def start_update_sink(
     aggregated: DataFrame,
@@ -50,14 +54,21 @@ def latest_values(spark: SparkSession, sink: str, keys: Sequence[str], schema: s
     return latest.select(*keys, *[F.col("__v." + v).alias(v) for v in values])
 
 
-def daily_schema_counts(stream: DataFrame) -> DataFrame:
-    """Streaming rows per (UTC day, raw schema, database, table); rows without a time ignored."""
-    day: Column = F.to_date(F.col("mock_created_at"))
-    return (
-        stream.where(F.col("mock_created_at").isNotNull())
-        .groupBy(day.alias("day"), "schema", "database", "table")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+def utc_instant(naive: Column) -> Column:
+    """The instant that a naive time means in UTC, whatever the session's time zone."""
+    return F.concat(naive.cast("string"), F.lit("+00:00")).cast("timestamp")
+
+
+def daily_schema_counts(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Streaming rows per (UTC day, raw schema, database, table); rows without a time ignored.
+
+    Late rows count in the day of their own time as long as they are at most
+    ``lateness`` behind the newest row of earlier triggers.
+    """
+    time = F.col("mock_created_at")
+    timed = stream.where(time.isNotNull()).withColumn("instant", utc_instant(time)).withWatermark("instant", lateness)
+    counts = timed.groupBy(F.window("instant", "1 day"), F.to_date(time).alias("day"), "schema", "database", "table")
+    return counts.agg(F.count(F.lit(1)).alias("rows")).drop("window")
 
 
 def summarize_daily_schema_counts(latest: DataFrame) -> DataFrame:
@@ -65,15 +76,3 @@ def summarize_daily_schema_counts(latest: DataFrame) -> DataFrame:
     return latest.groupBy("day", "schema").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("tables")
     )
-
-
-def batch_time_counts(stream: DataFrame) -> DataFrame:
-    """Streaming rows per (batch, collection time), NULL times included."""
-    return stream.groupBy("mock_id", "mock_created_at").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def summarize_late_rows(latest: DataFrame) -> DataFrame:
-    """Per batch: its time, rows, rows stamped before it and rows without a time."""
-    from ..plans.quality import late_rows_from_counts
-
-    return late_rows_from_counts(latest.withColumnRenamed("rows", "__n"))
