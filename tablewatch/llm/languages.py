@@ -177,6 +177,8 @@ def classify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         return pa.StructArray.from_arrays(parts, names=["lang_pred", "score", "accepted"])
 
     known = has_letter(text_col)
+    # Spark copies a deterministic function into filters on its result, which would read every text twice.
+    nearest = nearest.asNondeterministic()
     found = docs.select(*(F.col(f"`{c}`") for c in columns), nearest(F.col(f"`{text_col}`")).alias("_found"))
     return found.select(
         *(F.col(f"`{c}`") for c in columns),

@@ -13,7 +13,8 @@ a single document first, so most documents have nothing left to look up.
    all pairs of a list, and links most near copies.
 3. Where any list still holds documents of several components, the ones outside
    its main component are compared with all others on it that could be similar by
-   their sizes and the shingle's place in both prefixes.
+   their sizes and the shingle's place in both prefixes. A pair is left out where an
+   earlier list has it too.
 
 Every pair is verified on whole texts.
 """
@@ -49,6 +50,8 @@ PLACED = ["size", "alone", "place", "ones"]
 STAR_LISTS = 4
 #: Central groups on each list.
 CENTRES = 4
+#: Shingles before one in a prefix that are kept with it. If a pair shares any of them, an earlier list has the pair.
+EARLIER = 4
 
 ASKED, SHARED, SIZES = 0, 1, 2
 _SALTS = mix(np.arange(1, len(CLASSES) + 1, dtype=np.uint64))
@@ -212,9 +215,12 @@ def _possible(percent: int) -> Column:
 
 
 def _on_lists(rows: DataFrame, *others: str) -> DataFrame:
-    """One row for each shingle of each prefix, with what ``_possible`` needs."""
+    """One row for each shingle of each prefix, with what ``_possible`` needs and, if asked for, the shingles before it."""
     ones = F.aggregate("bits", F.lit(0), lambda n, bits: n + F.bit_count(bits)).alias("ones")
-    exploded = rows.select("text_key", "size", "alone", "bits", ones, *others, F.posexplode("prefix").alias("place", "token"))
+    kept = [c for c in others if c != "earlier"]
+    earlier = lambda token, i: F.struct(token.alias("token"), F.slice("prefix", F.greatest(F.lit(1), i + 1 - EARLIER), F.least(i, F.lit(EARLIER))).alias("earlier"))
+    exploded = rows.select("text_key", "size", "alone", "bits", ones, *kept, F.posexplode(F.transform("prefix", earlier)).alias("place", "at"))
+    exploded = exploded.select("*", "at.*")
     bits = [F.coalesce(F.get("bits", F.lit(i)), F.lit(0).cast("long")).alias(c) for i, c in enumerate(BITS)]
     return exploded.select("token", "text_key", *(_number(c).alias(c) for c in PLACED), *bits, *others)
 
@@ -272,7 +278,7 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
     links = _verified(star, content, percent).checkpoint()
     roots = connected(links)
     rooted = members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-    on_lists = _on_lists(rooted.withColumn("root", F.coalesce("root", "text_key")), "root")
+    on_lists = _on_lists(rooted.withColumn("root", F.coalesce("root", "text_key")), "root", "earlier")
     main = (
         on_lists.groupBy("token", "root")
         .count()
@@ -280,11 +286,13 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
         .agg(F.max_by("root", "count").alias("main"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    mixed = on_lists.join(main, "token").select("token", "text_key", *PLACED, *BITS, "root", "main")
-    stray = mixed.where("root <> main").select("token", *(F.col(c).alias(f"first_{c}") for c in ("text_key", *PLACED, *BITS, "root")))
+    mixed = on_lists.join(main, "token").select("token", "text_key", *PLACED, *BITS, "root", "earlier", "main")
+    stray = mixed.where("root <> main").drop("main")
+    stray = stray.select("token", *(F.col(c).alias(f"first_{c}") for c in stray.columns if c != "token"))
     late = (
         mixed.join(stray, "token")
-        .where(_possible(percent) & (F.col("root") != F.col("first_root")) & ((F.col("root") == F.col("main")) | (F.col("text_key") > F.col("first_text_key"))))
+        .where(_possible(percent) & ~F.arrays_overlap("earlier", "first_earlier"))
+        .where((F.col("root") != F.col("first_root")) & ((F.col("root") == F.col("main")) | (F.col("text_key") > F.col("first_text_key"))))
         .select(F.least("text_key", "first_text_key").alias("a"), F.greatest("text_key", "first_text_key").alias("b"))
         .distinct()
         .join(star, ["a", "b"], "left_anti")
