@@ -11,10 +11,11 @@ a single document first, so most documents have nothing left to look up.
    are compared with a few central ones, those with the fewest shingles of their own,
    and members with one of their own group. That is a few stars of pairs, never
    all pairs of a list, and links most near copies.
-3. Where any list still holds documents of several components, the ones outside
-   its main component are compared with all others on it that could be similar by
-   their sizes and the shingle's place in both prefixes. A pair is left out where an
-   earlier list has it too.
+3. Where any list still holds documents of several components, the ones outside its
+   main component are compared with a few inside, which brings most near copies home.
+   What is still apart then is compared with all others on its lists that could be
+   similar by their sizes and the shingle's place in both prefixes. A pair is left out
+   where an earlier list has it too.
 
 Every pair is verified on whole texts.
 """
@@ -229,6 +230,23 @@ def _number(name: str) -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(0).cast("long"))
 
 
+def _apart(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lists that hold documents of several components, and on them those outside the main one, named ``first_``."""
+    roots = connected(links)
+    rooted = members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+    on_lists = _on_lists(rooted.withColumn("root", F.coalesce("root", "text_key")), "root", "earlier")
+    main = (
+        on_lists.groupBy("token", "root")
+        .count()
+        .groupBy("token")
+        .agg(F.max_by("root", "count").alias("main"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    mixed = on_lists.join(main, "token").select("token", "text_key", *PLACED, *BITS, "root", "earlier", "main")
+    stray = mixed.where("root <> main").drop("main")
+    return mixed, stray.select("token", *(F.col(c).alias(f"first_{c}") for c in stray.columns if c != "token"))
+
+
 def _components(texts: DataFrame, percent: int) -> DataFrame:
     """Of every distinct text: size of its set, least id, and the least id and a text of its component.
 
@@ -276,26 +294,26 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
         texts.select("text_key", "text").join(wanted, "text_key").groupBy("text_key").agg(F.first("text").alias("text")).checkpoint()
     )
     links = _verified(star, content, percent).checkpoint()
-    roots = connected(links)
-    rooted = members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-    on_lists = _on_lists(rooted.withColumn("root", F.coalesce("root", "text_key")), "root", "earlier")
-    main = (
-        on_lists.groupBy("token", "root")
-        .count()
-        .groupBy("token")
-        .agg(F.max_by("root", "count").alias("main"), F.count("*").alias("n"))
-        .where("n > 1")
+    mixed, stray = _apart(members, links)
+    others = mixed.where("root = main").groupBy("token", F.pmod("text_key", F.lit(CENTRES)).alias("slot"))
+    others = others.agg(F.min_by(F.struct("text_key", *PLACED, *BITS), F.xxhash64("text_key")).alias("one")).select("token", "one.*")
+    again = (
+        stray.join(others, "token")
+        .where(_possible(percent))
+        .select(F.least("text_key", "first_text_key").alias("a"), F.greatest("text_key", "first_text_key").alias("b"))
+        .distinct()
+        .join(star, ["a", "b"], "left_anti")
+        .checkpoint()
     )
-    mixed = on_lists.join(main, "token").select("token", "text_key", *PLACED, *BITS, "root", "earlier", "main")
-    stray = mixed.where("root <> main").drop("main")
-    stray = stray.select("token", *(F.col(c).alias(f"first_{c}") for c in stray.columns if c != "token"))
+    links = links.unionByName(_verified(again, content, percent)).checkpoint()
+    mixed, stray = _apart(members, links)
     late = (
         mixed.join(stray, "token")
         .where(_possible(percent) & ~F.arrays_overlap("earlier", "first_earlier"))
         .where((F.col("root") != F.col("first_root")) & ((F.col("root") == F.col("main")) | (F.col("text_key") > F.col("first_text_key"))))
         .select(F.least("text_key", "first_text_key").alias("a"), F.greatest("text_key", "first_text_key").alias("b"))
         .distinct()
-        .join(star, ["a", "b"], "left_anti")
+        .join(star.unionByName(again), ["a", "b"], "left_anti")
     )
     roots = connected(links.unionByName(_verified(late, content, percent)))
     ids = (
