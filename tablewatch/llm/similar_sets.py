@@ -49,6 +49,8 @@ BITS = [f"bits_{i}" for i in range(OUTLINE)]
 PLACED = ["size", "alone", "place", "ones"]
 #: Stars are formed on one list in so many, and on the first of every group; near copies share most of their lists.
 STAR_LISTS = 4
+#: Lists, one in so many, on which separate documents meet a few of the main component before the full comparison.
+HOME_LISTS = 2
 #: Central groups on each list.
 CENTRES = 4
 #: Shingles before one in a prefix that are kept with it. If a pair shares any of them, an earlier list has the pair.
@@ -230,11 +232,16 @@ def _number(name: str) -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(0).cast("long"))
 
 
-def _apart(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lists that hold documents of several components, and on them those outside the main one, named ``first_``."""
+def _some(lists: DataFrame, one_in: int) -> DataFrame:
+    """One list in so many, and the first of every document, for comparisons that need not be complete."""
+    return lists.where((F.col("place") == 0) | (F.pmod("token", F.lit(one_in)) == 0))
+
+
+def _apart(members: DataFrame, links: DataFrame, one_in: int) -> tuple[DataFrame, DataFrame]:
+    """Of one list in so many, those with documents of several components, and the ones outside the main one, named ``first_``."""
     roots = connected(links)
     rooted = members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-    on_lists = _on_lists(rooted.withColumn("root", F.coalesce("root", "text_key")), "root", "earlier")
+    on_lists = _some(_on_lists(rooted.withColumn("root", F.coalesce("root", "text_key")), "root", "earlier"), one_in)
     main = (
         on_lists.groupBy("token", "root")
         .count()
@@ -269,7 +276,7 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
     groups = members.groupBy("group", "size", "alone", "prefix").agg(
         F.min("text_key").alias("text_key"), F.min_by("bits", "text_key").alias("bits")
     )
-    lists = _on_lists(groups).where((F.col("place") == 0) | (F.pmod("token", F.lit(STAR_LISTS)) == 0))
+    lists = _some(_on_lists(groups), STAR_LISTS)
     centres = (
         lists.groupBy("token", F.pmod("text_key", F.lit(CENTRES)).alias("slot"))
         .agg(F.min_by(F.struct("text_key", *PLACED, *BITS), F.struct("alone", "text_key")).alias("first"))
@@ -294,7 +301,7 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
         texts.select("text_key", "text").join(wanted, "text_key").groupBy("text_key").agg(F.first("text").alias("text")).checkpoint()
     )
     links = _verified(star, content, percent).checkpoint()
-    mixed, stray = _apart(members, links)
+    mixed, stray = _apart(members, links, HOME_LISTS)
     others = mixed.where("root = main").groupBy("token", F.pmod("text_key", F.lit(CENTRES)).alias("slot"))
     others = others.agg(F.min_by(F.struct("text_key", *PLACED, *BITS), F.xxhash64("text_key")).alias("one")).select("token", "one.*")
     again = (
@@ -306,7 +313,7 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
         .checkpoint()
     )
     links = links.unionByName(_verified(again, content, percent)).checkpoint()
-    mixed, stray = _apart(members, links)
+    mixed, stray = _apart(members, links, 1)
     late = (
         mixed.join(stray, "token")
         .where(_possible(percent) & ~F.arrays_overlap("earlier", "first_earlier"))
