@@ -26,7 +26,8 @@ ISLANDS = 2
 EPOCHS = 3
 GENERATIONS = 8
 POPULATION = 5
-WORD_CACHE = 1_000_000
+#: Words whose ids a task remembers.
+WORD_CACHE = 200_000
 
 #: The split of byte-level BPE: contractions, words, numbers and signs with one space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -86,7 +87,7 @@ _ENCODERS: dict[str, WordEncoder] = {}
 
 
 def _encoder(path: str) -> WordEncoder:
-    """One encoder per worker process, so that its words stay known from task to task."""
+    """One encoder per worker process, as reading its vocabulary takes a while."""
     if path not in _ENCODERS:
         _ENCODERS[path] = WordEncoder(path)
     return _ENCODERS[path]
@@ -132,6 +133,7 @@ def token_pieces(
                     ],
                     names=[id_col, "piece", "start", "length", "ids"],
                 )
+        encoder.clear()
 
     return docs.select(id_col, "text").mapInArrow(
         cut, f"`{id_col}` {id_type}, piece int, start long, length long, ids binary"
