@@ -29,20 +29,22 @@ USUAL = 0.2
 #: How much one trait can speak for a state, at most.
 MOST = 30.0
 
-#: Elements inside a line of text; all others begin a new block.
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
-    " strong sub sup time tt u var wbr".split()
+#: Elements that begin a new block; all others, unknown ones included, are part of a line of text.
+BLOCKS = frozenset(
+    "address article aside blockquote body caption center col colgroup dd details dialog dir div dl dt fieldset figcaption"
+    " figure footer form frame frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre"
+    " search section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 ASIDE = frozenset("noscript template iframe object svg textarea select option optgroup button title".split())
 #: Scripts and styles reach to the end of the page if they are not closed; tags in text fields, frames and titles are text.
+#: A tag that is not closed ends at the next one, so that no part of a page is read again and again.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<code>script|style)(?=[\s/>]).*?(?:</(?P=code)\s*>|\Z)"
     r"|<(?P<raw>iframe|textarea|title)(?=[\s/>])(?:[^<]++|<(?!/?(?P=raw)[\s/>]))*+</(?P=raw)\s*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>|<[!?/][^>]*>|[^<]+|<",
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|(?=<)|\Z)|<[!?/][^>]*+(?:>|\Z)|[^<]+|<",
     re.S | re.I,
 )
 
@@ -71,8 +73,7 @@ def _traits(tag: str, attributes: str) -> tuple[tuple[str, ...], int | None]:
 
 def _tag(token: re.Match) -> tuple[str | None, bool, str]:
     """Name of a tag, whether it is an end tag, and its attributes; no name for anything else."""
-    name = token[4] or token[7]
-    return name and name.lower(), bool(token[3] or token[6]), token[5] or token[8] or ""
+    return token[4] and token[4].lower(), bool(token[3]), token[5] or ""
 
 
 def _closed_asides(tags: list[tuple[str | None, bool, str]]) -> dict[int, int]:
@@ -80,7 +81,7 @@ def _closed_asides(tags: list[tuple[str | None, bool, str]]) -> dict[int, int]:
     ends, stack = {}, []
     opened: Counter = Counter()
     for at, (tag, closing, attributes) in enumerate(tags):
-        if tag is None or tag in INLINE or tag in EMPTY:
+        if tag in EMPTY or (tag not in BLOCKS and tag not in ASIDE):
             continue
         if not closing:
             if not (tag in ASIDE and attributes.endswith("/")):
@@ -104,6 +105,7 @@ def parse(page: str) -> tuple[list[int], list[tuple[str, ...]], list[int | None]
     """
     parents, traits, labels, texts = [-1], [("<root>",)], [None], [None]
     stack, run, linked, in_link, aside = [(0, "")], [], 0, 0, False
+    opened: Counter = Counter()
 
     def close_run() -> None:
         nonlocal linked, aside
@@ -133,7 +135,7 @@ def parse(page: str) -> tuple[list[int], list[tuple[str, ...]], list[int | None]
             elif not closing and not attributes.endswith("/"):
                 close_run()
                 aside = True
-        elif tag in INLINE:
+        elif tag not in BLOCKS:
             if tag == "a":
                 in_link = 0 if closing else 1
             if tag == "br":
@@ -142,18 +144,20 @@ def parse(page: str) -> tuple[list[int], list[tuple[str, ...]], list[int | None]
             close_run()
             in_link = 0
             if closing:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == tag), 0)
-                if depth:
-                    del stack[depth:]
+                last = None
+                while opened[tag] and last != tag:
+                    _, last = stack.pop()
+                    opened[last] -= 1
             elif tag not in EMPTY:
                 while tag in ENDS.get(stack[-1][1], ()):
-                    stack.pop()
+                    opened[stack.pop()[1]] -= 1
                 look, label = _traits(tag, attributes)
                 parents.append(stack[-1][0])
                 traits.append(look)
                 labels.append(label)
                 texts.append(None)
                 stack.append((len(parents) - 1, tag))
+                opened[tag] += 1
     close_run()
     return parents, traits, labels, texts
 
