@@ -291,8 +291,9 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Matches never cross documents; a document can repeat itself, and all copies
     are cut alike. Rows stay as they are otherwise, repeated ones and those with
     null ids included. ``kept`` is binary, since a cut can split a character.
+    Columns of these two names are replaced.
     """
-    columns = docs.columns
+    columns = [c for c in docs.columns if c.lower() not in ("removed", "kept")]
     keys = {
         "text_a": F.xxhash64(F.coalesce("text", F.lit(""))),
         "text_b": F.xxhash64(F.lit(1), F.coalesce("text", F.lit(""))),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -71,7 +72,7 @@ def test_repeated_bytes_are_those_of_windows_that_start_twice(docs, monkeypatch)
         wanted.append(bytes(b for b, c in zip(text, cut) if not c))
     for spread in (400, 1):
         monkeypatch.setattr(repeated_bytes, "SPREAD", spread)
-        found = repeated_bytes.cut_repeats(docs.drop("removed"), length).select("text", "kept").collect()
+        found = repeated_bytes.cut_repeats(docs, length).select("text", "kept").collect()
         assert Counter((bytes(r.text or "", "utf-8"), bytes(r.kept)) for r in found) == Counter(zip(rows, wanted))
 
 
@@ -81,10 +82,33 @@ def test_the_pipeline_cuts_repeated_passages_of_fifty_words(spark):
     assert 270 < len(passage) < 360
     own = [words(rng, 30) for _ in range(4)]
     rows = [(i, f"{own[i]} {passage} {own[i + 2]}", None, None, 0, None) for i in range(2)]
-    found = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, DOCS).drop("removed"), "").collect()
+    found = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, DOCS), "").collect()
     assert {r.doc_id: r.text for r in found} == {i: f"{own[i]}{own[i + 2]}" for i in range(2)}
 
 
+def test_the_whole_pipeline_packs_every_document_it_keeps(spark, tmp_path):
+    rng = random.Random(9)
+    own = [words(rng, 150) for _ in range(12)]
+    near = own[0].split(" ")
+    near[70] = "changed"
+    lines = "\n".join(words(rng, 12) for _ in range(5))
+    texts = {i: text for i, text in enumerate(own)} | {20: own[3], 21: " ".join(near), 22: f"{words(rng, 60)}\n{lines}"}
+    texts |= {23: f"{words(rng, 60)}\n{lines}\n{words(rng, 40)}", 24: None, 25: "", 26: "12 + 30", 27: words(rng, 5000)}
+    rows = [(i, text, "xx", "made up", 0, "clash") for i, text in texts.items()] + [(None, words(rng, 80), None, None, None, None)]
+    spark.createDataFrame(rows, DOCS).withColumn("lang_pred", F.lit(1)).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {*range(12), 22, 23, 27, None}
+    places = defaultdict(list)
+    for row in packed:
+        places[row.sequence_id].append((row.offset, row.length))
+    for filled in places.values():
+        end = 0
+        for offset, length in sorted(filled):
+            assert offset == end
+            end += length
+        assert end <= packing.CAPACITY
+
+
 def test_suffix_array_and_common_prefixes():
     data = np.frombuffer(b"banana bandana " * 9 + b"xyz", np.uint8)
     text = data.tobytes()
@@ -277,6 +301,28 @@ def test_main_text_of_pages_built_in_other_ways():
     assert chances[1:] == pytest.approx([weights[i] / weights[-1] for i in range(1, len(parents))])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div role='navigation'><a href=/>Home</a></div><div role='main'>{}</div><div role='contentinfo'><p>Imprint</p></div>",
+        "<table><tr><td class='menu'><a href=/>Home</a></td><td>{}</td></tr></table>",
+        "<article>{}</article>",
+    ],
+)
+def test_media_and_unknown_elements_stay_in_their_line(page):
+    model = main_text.MainTextModel(main_text.labelled_pages())
+    text = "<h1>Cats</h1><p>One <picture><img></picture> two <x-mark>three</x-mark></p><p title='a<b'>They sleep all day.</p>"
+    assert model.extract(f"<body>{page.format(text)}") == "Cats\nOne two three\nThey sleep all day."
+
+
+@pytest.mark.parametrize("part", ['<a "', "<a ='", '<a b="<a" ', "<!x", "<div></p>"])
+def test_time_grows_with_the_length_of_broken_pages(part):
+    model = main_text.MainTextModel(main_text.labelled_pages())
+    start = time.process_time()
+    model.extract(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize(
     "tag",
     ["<svg class='icon' />", "<svg><path d='M0'>", "<button>Menu", "<select><option>One<option>Two", "<object data='x'>"]
@@ -298,6 +344,19 @@ def test_licences_are_found_in_any_layout(spark):
     assert [(r.licence, r.notices) for r in found] == [("MIT", []), ("ISC", []), (None, ["MIT"]), *[(None, [])] * 3]
 
 
+def test_licences_are_found_with_other_titles_and_list_marks(spark):
+    known = {r.licence: r.text for r in licence_scan.known_licences(spark).where("not is_notice").collect()}
+    cases = []
+    for name, titles in (("MIT", ["The MIT License (MIT)", "MIT License"]), ("BSD-3-Clause", ["BSD 3-Clause License", "The 3-Clause BSD License"])):
+        body = known[name][known[name].index("Permission" if name == "MIT" else "Redistribution") :]
+        bullets = re.sub(r"(?m)^\s*\d\. ", "  * ", body)
+        cases += [(name, f"{title}\n\nCopyright (c) 2021, A. Person\n\n{body}") for title in titles]
+        cases += [(name, body), (name, f"Copyright 2021 A. Person\n\n{titles[0]}\n{bullets}")]
+    cases += [(None, "MIT License"), (None, "MIT License\n"), (None, f"MIT License\n{known['MIT']}\nwith a remark")]
+    found = licence_scan.scan(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string"))
+    assert [r.licence for r in found.orderBy("doc_id").collect()] == [name for name, _ in cases]
+
+
 def test_long_licences_are_found_with_old_addresses_and_without_their_appendix(spark):
     texts = licence_scan.known_licences(spark).where("not is_notice").collect()
     known = {name: max((r.text for r in texts if r.licence == name), key=len) for name in {r.licence for r in texts}}
@@ -314,7 +373,7 @@ def test_empty_tables(none, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     results = [
-        repeated_bytes.cut_repeats(none.drop("removed")),
+        repeated_bytes.cut_repeats(none),
         similar_sets.similar_groups(none),
         similar_sets.one_of_each(none),
         common_lines.drop_common_lines(none),
