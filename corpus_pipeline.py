@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablewatch.llm import common_lines, languages, packing, repeated_bytes, similar_sets
 from tablewatch.llm.queries import tokenizer_file
@@ -18,22 +18,29 @@ from tablewatch.llm.queries import tokenizer_file
 PASSAGE_BYTES = 250
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with the number of characters brought up to date."""
-    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+def _carrying(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns in one, so that none clashes with those that a stage adds."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in others)).alias("carried"))
+
+
+def _unpacked(docs: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The given columns again, some of them changed."""
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text")} | changed
+    return docs.select(*((own[c] if c in own else F.col("carried").getField(c)).alias(c) for c in columns))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language; fill in missing language labels."""
     model = languages.fit(docs)
-    found = languages.classify(docs, model).where("accepted")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = languages.classify(_carrying(docs), model).where("accepted")
+    return _unpacked(found, docs.columns, lang=F.coalesce("carried.lang", "lang_pred"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete blocks of lines that earlier documents hold; drop documents with nothing left."""
-    cut = common_lines.drop_common_lines(docs)
-    return _with_text(cut.where("lines_removed = 0 or trim(text) <> ''"), docs.columns)
+    cut = common_lines.drop_common_lines(_carrying(docs)).where("lines_removed = 0 or trim(text) <> ''")
+    return _unpacked(cut, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,10 +53,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A character that a cut splits goes with the cut.
     """
-    cut = repeated_bytes.cut_repeats(docs, PASSAGE_BYTES)
+    cut = repeated_bytes.cut_repeats(_carrying(docs), PASSAGE_BYTES)
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     cut = cut.withColumn("text", F.when(F.size("removed") > 0, text).otherwise(F.col("text")))
-    return _with_text(cut.where("size(removed) = 0 or trim(text) <> ''"), docs.columns)
+    cut = cut.where("size(removed) = 0 or trim(text) <> ''")
+    return _unpacked(cut, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
