@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tablewatch.llm.buffers import flat_bytes, row_blocks
 from tablewatch.llm.components import connected
+from tablewatch.llm.disk import shuffles_removed_early
 from tablewatch.llm.shingles import mix, shingle_sets
 
 PERCENT = 80
@@ -49,8 +50,6 @@ BITS = [f"bits_{i}" for i in range(OUTLINE)]
 PLACED = ["size", "alone", "place", "ones"]
 #: Stars are formed on one list in so many, and on the first of every group; near copies share most of their lists.
 STAR_LISTS = 4
-#: Lists, one in so many, on which separate documents meet a few of the main component before the full comparison.
-HOME_LISTS = 2
 #: Central groups on each list.
 CENTRES = 4
 #: Shingles before one in a prefix that are kept with it. If a pair shares any of them, an earlier list has the pair.
@@ -237,11 +236,11 @@ def _some(lists: DataFrame, one_in: int) -> DataFrame:
     return lists.where((F.col("place") == 0) | (F.pmod("token", F.lit(one_in)) == 0))
 
 
-def _apart(members: DataFrame, links: DataFrame, one_in: int) -> tuple[DataFrame, DataFrame]:
-    """Of one list in so many, those with documents of several components, and the ones outside the main one, named ``first_``."""
+def _apart(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lists with documents of several components, and the ones outside the main one, named ``first_``."""
     roots = connected(links)
     rooted = members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-    on_lists = _some(_on_lists(rooted.withColumn("root", F.coalesce("root", "text_key")), "root", "earlier"), one_in)
+    on_lists = _on_lists(rooted.withColumn("root", F.coalesce("root", "text_key")), "root", "earlier")
     main = (
         on_lists.groupBy("token", "root")
         .count()
@@ -301,7 +300,7 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
         texts.select("text_key", "text").join(wanted, "text_key").groupBy("text_key").agg(F.first("text").alias("text")).checkpoint()
     )
     links = _verified(star, content, percent).checkpoint()
-    mixed, stray = _apart(members, links, HOME_LISTS)
+    mixed, stray = _apart(members, links)
     others = mixed.where("root = main").groupBy("token", F.pmod("text_key", F.lit(CENTRES)).alias("slot"))
     others = others.agg(F.min_by(F.struct("text_key", *PLACED, *BITS), F.xxhash64("text_key")).alias("one")).select("token", "one.*")
     again = (
@@ -313,7 +312,7 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
         .checkpoint()
     )
     links = links.unionByName(_verified(again, content, percent)).checkpoint()
-    mixed, stray = _apart(members, links, 1)
+    mixed, stray = _apart(members, links)
     late = (
         mixed.join(stray, "token")
         .where(_possible(percent) & ~F.arrays_overlap("earlier", "first_earlier"))
@@ -350,7 +349,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     Repeated rows stay.
     """
     texts = _keyed(docs, id_col)
-    named = _components(texts, percent).select("text_key", "size", "component_id")
+    with shuffles_removed_early(docs.sparkSession):
+        named = _components(texts, percent).select("text_key", "size", "component_id")
     return texts.select("id", "text_key").join(named, "text_key").select(
         F.col("id").alias(id_col),
         F.col("size").cast("long").alias("n_shingles"),
@@ -365,7 +365,8 @@ def one_of_each(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id")
     """
     columns = docs.columns
     texts = _keyed(docs, id_col)
-    named = _components(texts, percent)
+    with shuffles_removed_early(docs.sparkSession):
+        named = _components(texts, percent)
     kept = named.where((F.col("size") == 0) | (F.col("text_key") == F.col("chosen"))).select("text_key", "size", "least")
     times = texts.groupBy("text_key", "id").agg(F.count("*").alias("times"))
     kept = kept.join(times, "text_key").where((F.col("size") == 0) | F.col("id").eqNullSafe(F.col("least")))
