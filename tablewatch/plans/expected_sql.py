@@ -795,6 +795,65 @@ FROM ev e LEFT JOIN history h
   AND h.valid_from <= e.risk_at AND (h.valid_to IS NULL OR e.risk_at < h.valid_to)
 """
 
+# The history with every reading at its own time, whatever its batch.
+BACKFILLED_HISTORY_SQL = f"""
+WITH {STAGED_FEED_CTE},
+accepted AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY database_name, schema_name, table_name, last_analyzed_at ORDER BY {_TIE_ORDER}) AS rn
+    FROM good)
+  WHERE rn = 1
+),
+{_FROM_EMPTY_HISTORY_CTES}
+SELECT {HISTORY_PAYLOAD_SQL}, {_SCD_ID} AS scd_id, valid_from AS updated_at, valid_from, valid_to
+FROM versions
+"""
+
+# Tables whose row count has stood still for longer than between any two loads.
+OVERDUE_LOADS_SQL = f"""
+{_REPLAY},
+counts AS (
+  SELECT database_name, schema_name, table_name, valid_from AS loaded_at, row_number() OVER w AS n,
+    table_rows_estimate IS DISTINCT FROM lag(table_rows_estimate) OVER w AS differs
+  FROM history WINDOW w AS (PARTITION BY database_name, schema_name, table_name ORDER BY valid_from)
+),
+pauses AS (
+  SELECT *, date_diff('microsecond', lag(loaded_at) OVER (
+    PARTITION BY database_name, schema_name, table_name ORDER BY loaded_at), loaded_at) AS pause
+  FROM counts WHERE n > 1 AND differs
+),
+rhythm AS (
+  SELECT database_name, schema_name, table_name, count(*) AS loads, max(loaded_at) AS last_load_at, max(pause) AS longest
+  FROM pauses GROUP BY ALL
+)
+SELECT * EXCLUDE (silent, longest), silent // 1000000 AS silent_seconds, longest // 1000000 AS longest_pause_seconds
+FROM (
+  SELECT r.*, date_diff('microsecond', r.last_load_at, c.last_analyzed_at) AS silent
+  FROM rhythm r JOIN current_rows c USING (database_name, schema_name, table_name))
+WHERE loads > 5 AND silent > longest
+"""
+
+# Megabyte-hours per schema and day.
+STORAGE_USAGE_BY_DAY_SQL = f"""
+{_REPLAY},
+held AS (
+  SELECT h.database_name, h.schema_name, h.table_name, coalesce(h.table_size_mb, 0) AS size,
+    h.valid_from AS start, coalesce(h.valid_to, c.last_analyzed_at) AS stop
+  FROM history h JOIN current_rows c USING (database_name, schema_name, table_name)
+),
+days AS (
+  SELECT *, unnest(generate_series(date_trunc('day', start)::TIMESTAMP, stop, INTERVAL 1 DAY)) AS midnight FROM held
+),
+pieces AS (
+  SELECT *, date_diff('microsecond', greatest(start, midnight), least(stop, midnight + INTERVAL 1 DAY)) AS micros
+  FROM days
+)
+SELECT database_name, schema_name, CAST(midnight AS DATE) AS day, count(DISTINCT table_name) AS tables,
+  CAST(sum(size::HUGEINT * micros) AS DOUBLE) / 3.6e9 AS mb_hours
+FROM pieces WHERE micros > 0 GROUP BY ALL
+"""
+
 # Tables with at least one percent of all feed rows.
 HEAVY_KEYS_SQL = """
 SELECT "database", "schema", "table", count(*) AS rows FROM stat_feed GROUP BY ALL

@@ -29,7 +29,7 @@ from ..sources.dataset import Dataset
 from ..sources.store import StateStore, fresh_dir, read_history, replace_table, write_history
 from ..sources.tables import drop_incomplete
 from .compaction import compact
-from .tracking import TrackedState, refresh, refresh_live, replay, stage_feed
+from .tracking import TrackedState, backfill, refresh, refresh_live, replay, stage_feed
 
 # The check batch for single-batch jobs is a parameter; these pick it from the feed.
 
@@ -108,6 +108,14 @@ def replay_history(spark: SparkSession, folder: str) -> DataFrame:
     return _replay_into_store(spark, ds, None).read().history
 
 
+def backfill_late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Work readings that tracking rejected as late into both tables, publish them, return the history."""
+    ds = Dataset(spark, folder)
+    store = StateStore(spark, fresh_dir(spark, "state"), ds.spec)
+    store.commit(backfill(ds.feed(), ds.allow_list, ds.spec))
+    return store.read().history
+
+
 def _stored_state(ds: Dataset) -> TrackedState:
     return TrackedState(ds.state_current(), ds.state_history())
 

@@ -30,6 +30,7 @@ HEAVY_SHARE = 0.01
 MIN_UNSORTED_DROP = 20.0
 FORECAST_HORIZON_DAYS = 30.0
 GROWTH_PROFILES = 4
+MIN_LOAD_PAUSES = 5
 
 
 def _replayed(spark: SparkSession, folder: str):
@@ -222,6 +223,16 @@ def risk_events_with_table_state(spark: SparkSession, folder: str) -> DataFrame:
     return reports.risk_events_with_table_state(ds.feed(), r.history, ds.allow_list)
 
 
+def overdue_loads(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _replayed(spark, folder)
+    return reports.overdue_loads(r.history, r.current, MIN_LOAD_PAUSES)
+
+
+def storage_usage_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _replayed(spark, folder)
+    return reports.storage_usage_by_day(r.history, r.current)
+
+
 def approx_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     _, r = _replayed(spark, folder)
     return sketches.approx_size_quantiles(r.current)

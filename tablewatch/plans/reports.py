@@ -377,11 +377,8 @@ def risk_events_by_type(feed: DataFrame) -> DataFrame:
 def risk_events_with_table_state(
     feed: DataFrame, history: DataFrame, allow_list, spec: Spec = TABLE_STATS
 ) -> DataFrame:
-    """Each distinct risk event of a monitored table with the table's version valid at the event.
-
-    An equi-join on the key with the validity range as a join condition; each
-    key only has its own versions to scan.
-    """
+    """Each distinct risk event of a monitored table with the table's version valid at the event."""
+    from ..operators.lookup import versions_at
     from ..operators.staging import filter_monitored
 
     ev = risk_events(filter_monitored(feed, allow_list, spec.filter_column)).select(
@@ -392,24 +389,65 @@ def risk_events_with_table_state(
         "risk_number",
         "risk_at",
     ).distinct()
-    h = history.select(
-        *[F.col(k).alias("__h_" + k) for k in spec.key],
-        F.col("table_id"),
-        F.col("table_size_mb"),
-        F.col(spec.valid_from).alias("valid_from"),
-        F.col(spec.valid_to).alias("__vt"),
-    )
-    cond = None
-    for k in spec.key:
-        part = F.col(k) == F.col("__h_" + k)
-        cond = part if cond is None else cond & part
-    cond = (
-        cond
-        & (F.col("valid_from") <= F.col("risk_at"))
-        & (F.col("__vt").isNull() | (F.col("risk_at") < F.col("__vt")))
-    )
-    return ev.join(h, on=cond, how="left").select(
-        *spec.key, "risk_type", "risk_number", "risk_at", "table_id", "table_size_mb", "valid_from"
+    found = versions_at(ev, history, "risk_at", ["table_id", "table_size_mb", spec.valid_from], spec)
+    return found.select(
+        *ev.columns, "version.table_id", "version.table_size_mb", F.col(f"version.{spec.valid_from}").alias("valid_from")
+    )
+
+
+def overdue_loads(
+    history: DataFrame, current: DataFrame, min_pauses: int = 5, spec: Spec = TABLE_STATS
+) -> DataFrame:
+    """Tables whose row count has stood still for longer than between any two loads before.
+
+    A version with another row count than the one before it is a load. The silence since
+    the last load ends at the table's last reading, so a table that is no longer reported
+    isn't blamed for the time since. Tables with fewer than ``min_pauses`` pauses between
+    loads have no rhythm to break and are left out.
+    """
+    key, start = list(spec.key), F.col(spec.valid_from)
+    count = F.struct("table_rows_estimate")
+    loads = history.withColumn("_before", F.lag(count).over(_by_version(spec)))
+    loads = loads.where(F.col("_before").isNotNull() & (count != F.col("_before")))
+    pause = F.timestamp_diff("MICROSECOND", F.lag(start).over(_by_version(spec)), start)
+    rhythm = loads.withColumn("_pause", pause).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("loads"), F.max(start).alias("last_load_at"), F.max("_pause").alias("_longest")
+    )
+    silent = F.timestamp_diff("MICROSECOND", F.col("last_load_at"), F.col(spec.time))
+    rhythm = rhythm.where(F.col("loads") > min_pauses).join(current.select(*key, spec.time), key)
+    return rhythm.withColumn("_silent", silent).where("_silent > _longest").select(
+        *key,
+        "loads",
+        "last_load_at",
+        F.expr("_silent div 1000000").alias("silent_seconds"),
+        F.expr("_longest div 1000000").alias("longest_pause_seconds"),
+    )
+
+
+def storage_usage_by_day(history: DataFrame, current: DataFrame, spec: Spec = TABLE_STATS) -> DataFrame:
+    """Megabyte-hours that each schema occupied on each day, and how many tables it had then.
+
+    A version occupies its size while it is valid, an open one until its table's last
+    reading; a NULL size counts as 0. Time is shared out to the days it falls on. Sums are
+    exact, in megabyte-microseconds, until the last step.
+    """
+    key = list(spec.key)
+    seen = current.select(*key, F.col(spec.time).alias("_seen"))
+    held = history.join(seen, key, "left").select(
+        *key,
+        F.coalesce("table_size_mb", F.lit(0)).alias("_size"),
+        F.col(spec.valid_from).alias("_start"),
+        F.coalesce(spec.valid_to, "_seen").alias("_stop"),
+    )
+    days = F.sequence(F.col("_start").cast("date"), F.col("_stop").cast("date"))
+    daily = held.where("_start < _stop").withColumn("day", F.explode(days))
+    begins = F.greatest("_start", F.col("day").cast("timestamp_ntz"))
+    ends = F.least("_stop", F.date_add("day", 1).cast("timestamp_ntz"))
+    daily = daily.withColumn("_held", F.timestamp_diff("MICROSECOND", begins, ends)).where("_held > 0")
+    used = F.sum(F.col("_size").cast("decimal(19,0)") * F.col("_held").cast("decimal(12,0)"))
+    by_table = daily.groupBy(*key, "day").agg(used.cast("decimal(38,0)").alias("_used"))
+    return by_table.groupBy("database_name", "schema_name", "day").agg(
+        F.count(F.lit(1)).alias("tables"), (F.sum("_used").cast("double") / 3.6e9).alias("mb_hours")
     )
 
 

@@ -195,6 +195,18 @@ def replay(
     return apply_readings(state, accepted, spec)
 
 
+def backfill(feed: DataFrame, allow_list: AllowList, spec: Spec = TABLE_STATS) -> CycleResult:
+    """Track the whole feed anew by the time of its readings, late ones included.
+
+    Replay rejects a reading that is older than an earlier batch, and with it whole
+    batches that arrive late. Here each reading counts at its own time, whatever batch
+    brought it, so the order of arrival doesn't matter. Of a key's readings with the same
+    time one counts, by the usual tie rule. Where no row was late the result is replay's.
+    """
+    staged = stage_feed(feed, allow_list, spec).drop(spec.batch).withColumn("_at", F.col(spec.time))
+    return apply_readings(None, dedupe_readings(staged, spec, "_at").drop("_at"), spec)
+
+
 def refresh(
     state: TrackedState | None,
     feed: DataFrame,

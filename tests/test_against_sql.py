@@ -77,6 +77,9 @@ CASES = [
     (q.approx_heavy_keys, sql.HEAVY_KEYS_SQL),
     (q.size_anomalies, sql.SIZE_ANOMALIES_SQL),
     (q.risk_events_with_table_state, sql.RISK_EVENTS_WITH_TABLE_STATE_SQL),
+    (jobs.backfill_late_readings, sql.BACKFILLED_HISTORY_SQL),
+    (q.overdue_loads, sql.OVERDUE_LOADS_SQL),
+    (q.storage_usage_by_day, sql.STORAGE_USAGE_BY_DAY_SQL),
 ]
 
 
