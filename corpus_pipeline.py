@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablewatch.llm import common_lines, languages, packing, repeated_bytes, similar_sets
+from tablewatch.llm.disk import shuffles_removed_early
 from tablewatch.llm.queries import tokenizer_file
 
 #: Fifty words take 284 to 354 bytes in most documents; a passage of that length that occurs twice is cut.
@@ -83,6 +84,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{shared}/corpus-{uuid.uuid4()}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{target}/{number}")
+        with shuffles_removed_early(spark):
+            stage(spark, docs, folder).write.parquet(f"{target}/{number}")
         docs = spark.read.parquet(f"{target}/{number}")
     return docs
