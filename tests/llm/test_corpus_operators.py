@@ -76,6 +76,26 @@ def test_repeated_bytes_are_those_of_windows_that_start_twice(docs, monkeypatch)
         assert Counter((bytes(r.text or "", "utf-8"), bytes(r.kept)) for r in found) == Counter(zip(rows, wanted))
 
 
+def shuffle_files(spark) -> set[str]:
+    """Shuffle files on the disk of this local session."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {name for path in disk.getAllFiles().mkString("\n").split("\n") if (name := os.path.basename(path)).startswith("shuffle_")}
+
+
+def left_since(spark, before: set[str]) -> set[str]:
+    """Shuffle files made since then that are not removed within a few seconds."""
+    until = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    return left
+
+
+def test_the_search_for_repeated_bytes_leaves_no_shuffle_files(docs, spark):
+    before = shuffle_files(spark)
+    repeated_bytes.cut_repeats(docs, 60)
+    assert not left_since(spark, before)
+
+
 def test_the_pipeline_cuts_repeated_passages_of_fifty_words(spark):
     rng = random.Random(6)
     passage = words(rng, 58)
@@ -87,6 +107,7 @@ def test_the_pipeline_cuts_repeated_passages_of_fifty_words(spark):
 
 
 def test_the_whole_pipeline_packs_every_document_it_keeps(spark, tmp_path):
+    before = shuffle_files(spark)
     rng = random.Random(9)
     own = [words(rng, 150) for _ in range(12)]
     near = own[0].split(" ")
@@ -96,7 +117,9 @@ def test_the_whole_pipeline_packs_every_document_it_keeps(spark, tmp_path):
     texts |= {23: f"{words(rng, 60)}\n{lines}\n{words(rng, 40)}", 24: None, 25: "", 26: "12 + 30", 27: words(rng, 5000)}
     rows = [(i, text, "xx", "made up", 0, "clash") for i, text in texts.items()] + [(None, words(rng, 80), None, None, None, None)]
     spark.createDataFrame(rows, DOCS).withColumn("lang_pred", F.lit(1)).write.parquet(f"{tmp_path}/documents.parquet")
-    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert not left_since(spark, before)
+    packed = packed.collect()
     assert {r.doc_id for r in packed} == {*range(12), 22, 23, 27, None}
     places = defaultdict(list)
     for row in packed:
