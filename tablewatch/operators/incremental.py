@@ -61,25 +61,31 @@ def _complete(key: Iterable[str]):
     return cond
 
 
-def dedupe_readings(staged: DataFrame, spec: Spec = TABLE_STATS, batch: str | None = None) -> DataFrame:
+def dedupe_readings(
+    staged: DataFrame, spec: Spec = TABLE_STATS, batch: str | None = None, carry: Iterable[str] = ()
+) -> DataFrame:
     """Keep one row per key (and batch): latest time, then the greatest other columns.
 
     The remaining staged columns are compared in staged order with NULL lowest.
-    This is a ``max`` over a struct, an aggregate with a map-side partial step,
-    so a key reported thousands of times in one batch is reduced where it is
-    read instead of being shipped whole to one task. A 64-bit hash of the group
-    leads the grouping columns: the sort-based aggregation then orders rows by
-    a number instead of by long names that share their first bytes.
+    This is a ``max`` over a struct. A 64-bit hash of the group leads the grouping
+    columns: the sort-based aggregation then orders rows by a number instead of by
+    long names that share their first bytes.
+
+    That aggregation sorts all rows of a task in memory, and a well compressed file
+    gives a task millions of them. So rows are dealt out by group before it, not
+    after a partial step; a table reported very often is spread by batch.
+
+    Columns named in ``carry`` come last in the comparison and in the result.
     """
     group = list(spec.key) + ([batch] if batch else [])
-    order = [spec.time, *spec.order_columns]
+    order = [spec.time, *spec.order_columns, *carry]
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("__best")
-    out = staged.groupBy(F.xxhash64(*group).alias("__h"), *group).agg(best)
+    out = staged.withColumn("__h", F.xxhash64(*group)).repartition("__h").groupBy("__h", *group).agg(best)
     picked = {c: F.col("__best." + c).alias(c) for c in order}
     cols = [picked.get(c, F.col(c)) for c in spec.staged_columns]
     if batch:
         cols.append(F.col(batch))
-    return out.select(*cols)
+    return out.select(*cols, *(picked[c] for c in carry))
 
 
 def batch_index(
