@@ -162,10 +162,16 @@ def catalog_coverage(catalog: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def batch_completeness(catalog: DataFrame, feed: DataFrame, allow_list, spec: Spec = TABLE_STATS) -> DataFrame:
-    """Per batch: monitored catalogue tables expected, observed and missing, and the coverage."""
+    """Per batch: monitored catalogue tables expected, observed and missing, and the coverage.
+
+    Rows meet by table before repeats are dropped, so that no task keeps the names
+    of all the rows that it read.
+    """
     expected = filter_monitored(drop_incomplete(catalog), allow_list, "schema").select(*NAMES).distinct()
     n_expected = expected.count()
-    seen = feed.select(*NAMES, spec.batch).distinct().join(expected, on=list(NAMES), how="left_semi")
+    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = filter_monitored(feed, allow_list, "schema").select(*NAMES, spec.batch).repartition(tasks, *NAMES)
+    seen = rows.distinct().join(expected, on=list(NAMES), how="left_semi")
     observed = seen.groupBy(spec.batch).agg(F.count(F.lit(1)).alias("observed"))
     batches = feed.select(spec.batch).distinct()
     out = batches.join(observed, on=spec.batch, how="left").withColumn(
