@@ -98,3 +98,19 @@ def test_stream_with_restart_equals_replay(spark):
     batch = replay(None, feed, ALLOW)
     assert _rows(store.read().current.select(*batch.current.columns)) == _rows(batch.current)
     assert _rows(store.read().history) == _rows(batch.history)
+
+
+def test_stream_replays_as_a_batch_job_would(spark):
+    feed = FeedStore(spark, fresh_dir(spark, "t"))
+    feed.append_batch(_feed(spark).where("mock_id = 1"))
+    seen = []
+
+    class Watched(StateStore):
+        def commit(self, result, **options):
+            seen.append(result.sequenced.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+            return super().commit(result, **options)
+
+    store = Watched(spark, fresh_dir(spark, "t"))
+    replay_stream(feed_stream(spark, feed.generation_path()), store, ALLOW, fresh_dir(spark, "t")).awaitTermination()
+    assert seen == [spark.conf.get("spark.sql.adaptive.enabled")] == ["true"]
+    assert store.read().current.count() == 2
