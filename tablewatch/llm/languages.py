@@ -98,13 +98,40 @@ def _band(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(np.maximum(counts.sum(1), 1)).astype(int), 15)
 
 
+def _counts_of(table: pa.Table) -> np.ndarray:
+    return np.stack([np.frombuffer(c, np.float32) for c in table["counts"].to_pylist()])
+
+
+def _tally(table: pa.Table) -> pa.Table:
+    """Number of one language's sampled texts, and how many of them hold each n-gram."""
+    counts = _counts_of(table)
+    return pa.table({"texts": [len(counts)], "holding": [(counts > 0).sum(0).astype(np.int64).tobytes()]})
+
+
+def _learn(weights: np.ndarray):
+    """One language's centroids, and the least (by band) and greatest similarity of its texts to them."""
+
+    def learn(table: pa.Table) -> pa.Table:
+        counts = _counts_of(table)
+        vectors = _scaled(counts * weights)
+        centroids = _clusters(vectors, CENTROIDS).astype(np.float32)
+        best = (vectors @ centroids.T).max(1)
+        least = np.full(16, np.inf, np.float32)
+        np.minimum.at(least, _band(counts), best)
+        row = {"label": [table["label"][0].as_py()], "centroids": [centroids.tobytes()], "least": [least.tobytes()]}
+        return pa.table(row | {"most": pa.array([best.max()], pa.float32())})
+
+    return learn
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", sample: int = SAMPLE) -> LanguageModel:
     """Learn from at most ``sample`` texts of each language.
 
     Each language's texts are dealt into ``sample`` slots by a hash of the text,
     and one of each slot is taken, so copies count once and every row has a
     chance. Rows without a label or a letter are left out. With none left, the
-    model knows no language.
+    model knows no language. Each language is learned in a task of its own; only
+    its centroids come to the driver.
     """
     rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{label_col}`").alias("label"))
     rows = rows.where(F.col("label").isNotNull() & has_letter("text")).withColumn("key", F.xxhash64("text"))
@@ -117,25 +144,24 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", sa
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary())], names=["label", "counts"])
 
     texts = rows.join(F.broadcast(chosen), ["label", "key"]).groupBy("label", "key").agg(F.first("text").alias("text"))
-    found = texts.select("label", "text").mapInArrow(count, "label string, counts binary").toPandas()
-    if found.empty:
+    found = texts.select("label", "text").mapInArrow(count, "label string, counts binary").checkpoint()
+    by_label = found.groupBy("label")
+    tallies = by_label.applyInArrow(_tally, "texts long, holding binary").collect()
+    if not tallies:
         none = np.zeros((0, BUCKETS), np.float32)
         return LanguageModel([], none, np.zeros(0, int), np.ones(BUCKETS, np.float32), np.zeros(16, np.float32))
-    counts = np.stack([np.frombuffer(c, np.float32) for c in found["counts"]])
-    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
-    vectors = _scaled(counts * weights)
-    languages = sorted(found["label"].unique())
-    centroids = [_clusters(vectors[found["label"] == name], CENTROIDS) for name in languages]
-    owner = np.repeat(np.arange(len(languages)), [len(c) for c in centroids])
-    centroids = np.concatenate(centroids).astype(np.float32)
-    band, similar = _band(counts), vectors @ centroids.T
-    own = np.searchsorted(languages, found["label"].to_numpy())
-    best = np.where(owner == own[:, None], similar, 0).max(1)
-    floors = np.full(16, best.max(), np.float32)
-    np.minimum.at(floors, band, best)
-    floors[band.max() + 1 :] = floors[band.max()]
+    holding = sum(np.frombuffer(t["holding"], np.int64) for t in tallies)
+    weights = (np.log((1 + sum(t["texts"] for t in tallies)) / (1 + holding)) + 1).astype(np.float32)
+    learned = by_label.applyInArrow(_learn(weights), "label string, centroids binary, least binary, most float").collect()
+    learned.sort(key=lambda row: row["label"])
+    centroids = [np.frombuffer(row["centroids"], np.float32).reshape(-1, BUCKETS) for row in learned]
+    owner = np.repeat(np.arange(len(learned)), [len(c) for c in centroids])
+    least = np.min([np.frombuffer(row["least"], np.float32) for row in learned], 0)
+    floors = np.minimum(least, np.float32(max(row["most"] for row in learned)))
+    longest = np.flatnonzero(np.isfinite(least))[-1]
+    floors[longest + 1 :] = floors[longest]
     floors = ROOM * np.minimum.accumulate(floors[::-1])[::-1]
-    return LanguageModel(languages, centroids, owner, weights, floors)
+    return LanguageModel([row["label"] for row in learned], np.concatenate(centroids), owner, weights, floors)
 
 
 def has_letter(text: str) -> Column:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -225,6 +226,18 @@ def test_languages_are_told_apart_and_odd_texts_rejected(spark):
     assert languages.classify(odd, languages.fit(docs.limit(0))).where("accepted").count() == 1
 
 
+def test_languages_are_learned_without_gathering_texts_on_the_driver(spark):
+    docs = spark.range(600).selectExpr("concat('word ', translate(id, '0123456789', 'abcdefghij')) as text", "if(id % 2 = 0, 'aa', 'bb') as lang")
+    tracemalloc.start()
+    try:
+        model = languages.fit(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.languages == ["aa", "bb"] and len(model.centroids) == len(model.owner) > 2
+    assert peak < 4 * model.centroids.nbytes + 2_000_000
+
+
 def test_common_lines_go_from_the_later_document(spark):
     rng = random.Random(3)
     block = "\n".join(words(rng, 12) for _ in range(3))
