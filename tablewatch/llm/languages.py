@@ -139,9 +139,11 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", sa
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = list(_blocks(batch.column(1)))
-            vectors = [v.astype(np.float32).tobytes() for block in seen for v in block]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary())], names=["label", "counts"])
+            at = 0
+            for block in _blocks(batch.column(1)):
+                columns = [batch.column(0).slice(at, len(block)), pa.array([v.tobytes() for v in block], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["label", "counts"])
+                at += len(block)
 
     texts = rows.join(F.broadcast(chosen), ["label", "key"]).groupBy("label", "key").agg(F.first("text").alias("text"))
     found = texts.select("label", "text").mapInArrow(count, "label string, counts binary").checkpoint()

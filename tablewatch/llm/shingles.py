@@ -9,7 +9,7 @@ import numpy as np
 from tablewatch.llm.buffers import ragged_positions, row_blocks
 
 WORDS = 5
-BLOCK = 1 << 20
+BLOCK = 1 << 17
 
 #: ASCII white space: the space and the bytes 9 to 13.
 SPACES = b" \t\n\v\f\r"

@@ -74,9 +74,10 @@ def _ask(ranges: int, percent: int):
     """For each block of texts: its shingles by range of hashes, and the size of every text.
 
     Shingles that several texts of the block share are sent once for all of them.
+    Each block is sent as soon as it is done, so a task holds the shingles of one.
     """
 
-    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    def blocks(batch: pa.RecordBatch) -> Iterator[list[tuple]]:
         data, offsets = flat_bytes(batch.column(1))
         keys = batch.column(0).to_numpy()
         sets = shingle_sets(data, offsets)
@@ -98,22 +99,24 @@ def _ask(ranges: int, percent: int):
             tokens, owners = tokens[order], owners[order]
             same = tokens[1:] == tokens[:-1]
             several = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(tokens) else same
-            yield block % ranges, block, SIZES, np.array(entries, np.int64).tobytes(), b""
+            rows = [(block % ranges, block, SIZES, np.array(entries, np.int64).tobytes(), b"")]
             for kind, part in ((ASKED, ~several), (SHARED, several)):
                 own, by = tokens[part], owners[part]
                 edges = np.searchsorted((own >> np.uint64(32)).astype(np.int64) * ranges >> 32, np.arange(ranges + 1))
                 for r, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist())):
                     if b > a:
-                        yield r, block, kind, own[a:b].tobytes(), by[a:b].tobytes()
+                        rows.append((r, block, kind, own[a:b].tobytes(), by[a:b].tobytes()))
+            yield rows
+
+    kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 8192):
-                columns = list(zip(*rows(batch.slice(at, 8192))))
-                kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["range", "block", "kind", "tokens", "owners"]
-                )
+                for rows in blocks(batch.slice(at, 8192)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["range", "block", "kind", "tokens", "owners"]
+                    )
 
     return ask
 

@@ -10,6 +10,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,6 +167,17 @@ def test_similar_groups_are_the_components_of_all_linked_pairs(docs):
     assert len(kept) == len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
 
 
+def test_shingles_leave_a_task_block_by_block(monkeypatch):
+    texts = [words(random.Random(i), 300) for i in range(40)]
+    batch = pa.record_batch({"text_key": pa.array(range(40), pa.int64()), "text": texts})
+    monkeypatch.setattr(similar_sets, "TEXT_BLOCK", 5000)
+    sent = list(similar_sets._ask(4, 80)(iter([batch])))
+    blocks = [set(part["block"].to_pylist()) for part in sent]
+    assert len(blocks) > 5 and all(len(b) == 1 for b in blocks)
+    sizes = [np.frombuffer(r["tokens"], np.int64) for part in sent for r in part.to_pylist() if r["kind"] == similar_sets.SIZES]
+    assert {row[0] for x in sizes for row in x.reshape(-1, 4 + similar_sets.OUTLINE)} == set(range(40))
+
+
 def test_documents_without_an_id_stay_unless_a_numbered_one_is_similar(spark):
     rng = random.Random(8)
     own, common, pair = words(rng, 40), words(rng, 40), words(rng, 60)
