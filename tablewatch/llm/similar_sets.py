@@ -31,7 +31,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tablewatch.llm.buffers import flat_bytes, row_blocks
+from tablewatch.llm.buffers import flat_bytes, row_blocks, small_batches
 from tablewatch.llm.components import connected
 from tablewatch.llm.disk import shuffles_removed_early
 from tablewatch.llm.shingles import mix, shingle_sets
@@ -352,7 +352,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     Repeated rows stay.
     """
     texts = _keyed(docs, id_col)
-    with shuffles_removed_early(docs.sparkSession):
+    with shuffles_removed_early(docs.sparkSession), small_batches(docs.sparkSession):
         named = _components(texts, percent).select("text_key", "size", "component_id")
     return texts.select("id", "text_key").join(named, "text_key").select(
         F.col("id").alias(id_col),
@@ -368,7 +368,7 @@ def one_of_each(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id")
     """
     columns = docs.columns
     texts = _keyed(docs, id_col)
-    with shuffles_removed_early(docs.sparkSession):
+    with shuffles_removed_early(docs.sparkSession), small_batches(docs.sparkSession):
         named = _components(texts, percent)
     kept = named.where((F.col("size") == 0) | (F.col("text_key") == F.col("chosen"))).select("text_key", "size", "least")
     times = texts.groupBy("text_key", "id").agg(F.count("*").alias("times"))

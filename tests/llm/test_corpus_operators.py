@@ -98,6 +98,32 @@ def test_the_search_for_repeated_bytes_leaves_no_shuffle_files(docs, spark):
     assert not left_since(spark, before)
 
 
+def test_the_search_for_repeated_bytes_works_on_small_parts_at_a_time():
+    length, rng = 60, np.random.default_rng(4)
+    texts = rng.integers(97, 123, (2500, 400), np.uint8)
+    texts[1::2, 100:200] = texts[::2, 100:200]
+    texts[::2, [99, 200]], texts[1::2, [99, 200]] = 65, 66
+    rows = np.arange(len(texts))
+    shard = pa.table(
+        {"name": rows // 2, "print": rows, "content": pa.array([x.tobytes() for x in texts], pa.binary()), "spread": rows % 100 < 2}
+    )
+    batch = pa.RecordBatch.from_arrays([pa.array(rows), pa.array(rows), shard["content"].combine_chunks()], names=["a", "b", "text"])
+    tracemalloc.start()
+    try:
+        solved = repeated_bytes._solve_shard(length, 4)(shard).to_pandas()
+        peak_of_shard = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        windows = sum(pa.compute.sum(x["windows"]).as_py() for x in repeated_bytes._find_regions(length)(iter([batch])))
+        peak_of_regions = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    found = solved[solved["range"].isna()]
+    assert sorted(found["print"]) == rows.tolist() and set(found["low"]) == {100} and set(found["high"]) == {200 - length}
+    assert sum(len(x) for x in solved["prints"].dropna()) == 8 * 25 * (2 * 341 - 41)
+    assert windows == 341 * len(texts)
+    assert max(peak_of_shard, peak_of_regions) < 35_000_000
+
+
 def test_the_pipeline_cuts_repeated_passages_of_fifty_words(spark):
     rng = random.Random(6)
     passage = words(rng, 58)
